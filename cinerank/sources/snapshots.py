@@ -23,6 +23,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -44,16 +45,38 @@ def latest_version(spark: SparkSession, root: str, table: str | None = None) ->
     return int(row[0]) if row and row[0] is not None else 0
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def version_path(root: str, table: str, version: int) -> str:
     return f"{root}/{table}/v{version:08d}"
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str = "") -> int:
-    """Write every table as the next version and commit them together; return the version."""
+def last_batch(spark: SparkSession, root: str) -> int:
+    """Highest stream batch id recorded by a commit under ``root``; -1 if none."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return -1
+    row = commits.agg(F.max("batch_id")).first()
+    return int(row[0]) if row and row[0] is not None else -1
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str = "",
+            batch_id: int | None = None) -> int:
+    """Write every table as the next version and commit them together; return the version.
+
+    A version folder left behind by a writer that failed before its commit is never read; the
+    next publish leaves it alone and takes a version number above it.
+    """
     version = latest_version(spark, root) + 1
+    while any(_exists(spark, version_path(root, name, version)) for name in tables):
+        version += 1
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(version_path(root, name, version))
-    record = spark.createDataFrame([(version, sorted(tables), note)], _COMMIT_SCHEMA)
+    record = spark.createDataFrame([(version, sorted(tables), note, batch_id)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/v{version:08d}")
     return version
 
