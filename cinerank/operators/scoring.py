@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import dot
 
-SCORED_SCHEMA = "user_id long, item_id long, score double"
+RANKED_SCHEMA = "user_id long, rank int, item_id long, score double"
 
 
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
@@ -83,48 +83,63 @@ def _block_count(n: int, block_size: int, at_least: int = 1) -> int:
 
 
 def _top_k_block(k: int, chunk: int):
-    """Per (user block, item block): score every user against every item, keep the best k."""
+    """Per (user block, item block): score every user against every item, keep the best k.
+
+    The user side carries two kinds of rows: factor rows (``features`` set) and exclusion rows
+    (``excluded`` set, the user's excluded item ids of this item block).
+    """
+
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
+                             "rank": pd.Series([], dtype="int32"),
+                             "item_id": pd.Series([], dtype="int64"),
+                             "score": pd.Series([], dtype="float64")})
 
     def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
-            return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
-                                 "item_id": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
+            return empty()
+        banned: dict[int, list] = {}
+        for uid, ex in zip(users["user_id"], users["excluded"]):
+            if ex is not None and len(ex):
+                banned.setdefault(int(uid), []).extend(int(x) for x in ex)
+        users = users[users["features"].notna()]
+        if users.empty:
+            return empty()
         items = items.sort_values("item_id", kind="stable")
         item_ids = items["item_id"].to_numpy(dtype=np.int64)
         item_mat = np.stack(items["features"].to_numpy()).astype(np.float64)
         column_of = {int(x): j for j, x in enumerate(item_ids)}
         user_ids = users["user_id"].to_numpy(dtype=np.int64)
         user_mat = np.stack(users["features"].to_numpy()).astype(np.float64)
-        excluded = users["excluded"].to_numpy()
         take = min(k, len(item_ids))
-        out_u, out_i, out_s = [], [], []
+        out_u, out_r, out_i, out_s = [], [], [], []
         for start in range(0, len(user_ids), chunk):
             scores = user_mat[start:start + chunk] @ item_mat.T
             for row in range(scores.shape[0]):
                 s = scores[row]
-                ex = excluded[start + row]
-                if ex is not None and len(ex):
-                    cols = [column_of[int(x)] for x in ex if int(x) in column_of]
-                    if cols:
-                        s[cols] = -np.inf
+                uid = int(user_ids[start + row])
+                cols = [column_of[x] for x in banned.get(uid, ()) if x in column_of]
+                if cols:
+                    s[cols] = -np.inf
                 finite = np.isfinite(s)
-                if not finite.any():
+                n_finite = int(finite.sum())
+                if n_finite == 0:
                     continue
-                if take < finite.sum():
+                if take < n_finite:
                     kth = np.partition(s[finite], -take)[-take]
                     cand = np.flatnonzero(finite & (s >= kth))
                 else:
                     cand = np.flatnonzero(finite)
                 order = np.lexsort((item_ids[cand], -s[cand]))[:take]
                 chosen = cand[order]
-                out_u.append(np.full(len(chosen), user_ids[start + row], dtype=np.int64))
+                out_u.append(np.full(len(chosen), uid, dtype=np.int64))
+                out_r.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
                 out_i.append(item_ids[chosen])
                 out_s.append(s[chosen])
         if not out_u:
-            return run(users.iloc[0:0], items.iloc[0:0])
-        return pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_i),
-                             "score": np.concatenate(out_s)})
+            return empty()
+        return pd.DataFrame({"user_id": np.concatenate(out_u), "rank": np.concatenate(out_r),
+                             "item_id": np.concatenate(out_i), "score": np.concatenate(out_s)})
 
     return run
 
@@ -139,6 +154,11 @@ def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: Data
     listed in ``exclusions`` (user_id, item_id) are skipped.  Rows come out as
     ``(user_id, rank, item_id, score)`` with rank 1..n, score not increasing, ties broken by
     the lower item id.  Users or items without a vector give no rows.
+
+    Shuffles: exclusions are reduced to one id set per (user, item block) map-side; factor
+    rows and exclusion sets then meet the item blocks in a single co-group.  With one item
+    block every user's list is final inside its task; otherwise a window merges the per-block
+    lists (at most ``k`` rows per block per user).
     """
     spark = targets.sparkSession
     users = (user_factors.select(F.col("id").cast("bigint").alias("user_id"), "features")
@@ -154,24 +174,29 @@ def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: Data
     ub = F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int")
     ib = F.pmod(F.xxhash64("item_id"), F.lit(n_ib)).cast("int")
 
-    user_rows = users.withColumn("ub", ub).withColumn(
-        "ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))))
+    user_rows = (users.withColumn("ub", ub)
+                 .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))))
+                 .select("ub", "ib", "user_id", "features",
+                         F.lit(None).cast("array<bigint>").alias("excluded")))
     if exclusions is not None:
-        per_block = (exclusions.select("user_id", F.col("item_id").cast("bigint")).distinct()
-                     .join(items.select("item_id"), "item_id", "left_semi")
-                     .withColumn("ib", ib)
-                     .groupBy("user_id", "ib").agg(F.collect_list("item_id").alias("excluded")))
-        user_rows = user_rows.join(per_block, ["user_id", "ib"], "left")
-    else:
-        user_rows = user_rows.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-    item_rows = items.withColumn("ib", ib).withColumn(
-        "ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
-
-    best_per_block = (user_rows.select("ub", "ib", "user_id", "features", "excluded")
-                      .groupBy("ub", "ib")
-                      .cogroup(item_rows.select("ub", "ib", "item_id", "features")
-                               .groupBy("ub", "ib"))
-                      .applyInPandas(_top_k_block(k, chunk), SCORED_SCHEMA))
+        excluded = (exclusions.select("user_id", F.col("item_id").cast("bigint"))
+                    .join(items.select("item_id"), "item_id", "left_semi")
+                    .join(targets.select("user_id").distinct(), "user_id", "left_semi")
+                    .withColumn("ib", ib)
+                    .groupBy("user_id", "ib").agg(F.collect_set("item_id").alias("excluded"))
+                    .select(ub.alias("ub"), "ib", "user_id",
+                            F.lit(None).cast(users.schema["features"].dataType).alias("features"),
+                            "excluded"))
+        user_rows = user_rows.unionByName(excluded)
+    item_rows = (items.withColumn("ib", ib)
+                 .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
+                 .select("ub", "ib", "item_id", "features"))
+
+    best_per_block = (user_rows.groupBy("ub", "ib")
+                      .cogroup(item_rows.groupBy("ub", "ib"))
+                      .applyInPandas(_top_k_block(k, chunk), RANKED_SCHEMA))
+    if n_ib == 1:
+        return best_per_block.select("user_id", "rank", "item_id", "score")
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (best_per_block.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)
