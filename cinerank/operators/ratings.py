@@ -193,3 +193,34 @@ def users_without_positive_ratings(personal: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(is_positive_rating()).alias("_n_positive"))
             .where(F.col("_n_positive") == 0).drop("_n_positive"))
+
+
+def epoch_seconds(ts="ts") -> F.Column:
+    """Rating time in epoch seconds; 13-digit millisecond stamps are brought back to seconds."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.when(t >= 1_000_000_000_000, F.floor(t / 1000)).otherwise(t).cast("bigint")
+
+
+def item_rating_summary(corpus: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per rated item over usable rows: ratings, distinct raters, mean rating and its title.
+
+    The distinct-rater count is planned as a two-level aggregate on (item, user) then item, both
+    combining map-side, so the blockbuster item costs one partial row per partition.
+    """
+    per_item = (usable_ratings(corpus).groupBy("item_id")
+                .agg(F.count(F.lit(1)).alias("n_ratings"),
+                     F.count_distinct("user_id").alias("n_raters"),
+                     F.avg("rating").alias("mean_rating")))
+    lookup = titles.select(F.col("item_id").cast("bigint").alias("item_id"), "title")
+    return per_item.join(lookup, "item_id", "left").select(
+        "item_id", "title", "n_ratings", "n_raters", "mean_rating")
+
+
+def rating_activity_by_month(corpus: DataFrame) -> DataFrame:
+    """Per UTC calendar month of the rating time: ratings, distinct raters, mean rating."""
+    day = F.floor(epoch_seconds() / 86400).cast("int")
+    month = F.date_format(F.date_from_unix_date(day), "yyyy-MM")
+    return (usable_ratings(corpus).withColumn("month", month).groupBy("month")
+            .agg(F.count(F.lit(1)).alias("n_ratings"),
+                 F.count_distinct("user_id").alias("n_raters"),
+                 F.avg("rating").alias("mean_rating")))

@@ -40,6 +40,29 @@ def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataF
     return joined.withColumn(name, value).drop("_uf", "_if")
 
 
+def join_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Pair one prediction per distinct (user, item) with every actual rating of that pair.
+
+    ``predictions`` must hold each pair once, so d repeated ratings give d rows, not d squared.
+    """
+    return actuals.join(predictions.select("user_id", "item_id", "prediction"),
+                        ["user_id", "item_id"], "inner")
+
+
+def top_k(scored: DataFrame, k: int = 9, score: str = "prediction") -> DataFrame:
+    """Each user's ``k`` highest finite scores as (user_id, rank, item_id, score).
+
+    NaN sorts first in a descending Spark sort, so it is removed before ranking; ties go to the
+    lower item id.  Spark plans the rank filter as a per-partition group limit before the
+    shuffle.
+    """
+    finite = scored.where(is_scored(score))
+    order = Window.partitionBy("user_id").orderBy(F.col(score).desc(), F.col("item_id").asc())
+    return (finite.withColumn("rank", F.row_number().over(order).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("user_id", "rank", "item_id", F.col(score).alias("score")))
+
+
 def is_scored(prediction: str = "prediction"):
     p = F.col(prediction)
     return p.isNotNull() & ~F.isnan(p)

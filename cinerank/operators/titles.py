@@ -41,6 +41,19 @@ def parse_title_lines(lines: DataFrame) -> ParsedTitles:
     return ParsedTitles(titles, quarantine)
 
 
+def read_title_file(spark, path: str | list[str]) -> DataFrame:
+    """Read raw ``id::title::genres`` UTF-8 text files as (line_no, line) for parsing.
+
+    ``line_no`` is an orderable position: (file path, start of the file split, position inside
+    the split).  Spark packs splits into partitions by size, not by file order, so a bare row
+    id would not follow the lines; this key does, which is all "the later line wins" needs.
+    """
+    position = F.struct(F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(path).select(position.alias("line_no"), F.col("value").alias("line"))
+
+
 def unique_titles(parsed: DataFrame) -> DataFrame:
     """One (item_id, title, genres) per id, from its valid line with the highest line_no."""
     latest = F.max_by(F.struct("title", "genres"), "line_no")

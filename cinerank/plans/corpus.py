@@ -215,3 +215,45 @@ HAVING count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating) AND ratin
 def users_without_positive_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Users in personal_ratings with no positive rating; they cannot get recommendations."""
     return R.users_without_positive_ratings(Tables(spark, base).personal_ratings)
+
+
+ITEM_RATING_SUMMARY_SQL = """
+WITH titles AS (
+  SELECT item_id, title FROM (
+    SELECT line_no, list_transform(string_split(line, '::'), lambda x: trim(x)) AS f
+    FROM title_lines) p,
+  LATERAL (SELECT CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END
+             AS item_id, f[2] AS title)
+  WHERE len(f) >= 2 AND item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY line_no DESC) = 1),
+s AS (
+  SELECT item_id, CAST(count(*) AS BIGINT) AS n_ratings,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS n_raters, avg(rating) AS mean_rating
+  FROM user_ratings WHERE rating IS NOT NULL AND ts IS NOT NULL AND NOT isnan(rating)
+  GROUP BY item_id)
+SELECT s.item_id, t.title, s.n_ratings, s.n_raters, s.mean_rating
+FROM s LEFT JOIN titles t ON s.item_id = t.item_id
+"""
+
+
+def item_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per rated item: ratings, distinct raters, mean rating and current title."""
+    from cinerank.plans.titles import title_lookup
+    return R.item_rating_summary(Tables(spark, base).user_ratings, title_lookup(spark, base))
+
+
+RATING_ACTIVITY_BY_MONTH_SQL = """
+WITH u AS (
+  SELECT user_id, rating,
+         CASE WHEN ts >= 1000000000000 THEN CAST(floor(ts / 1000) AS BIGINT) ELSE ts END AS s
+  FROM user_ratings WHERE rating IS NOT NULL AND ts IS NOT NULL AND NOT isnan(rating))
+SELECT strftime(DATE '1970-01-01' + CAST(floor(s / 86400) AS INTEGER), '%Y-%m') AS month,
+       CAST(count(*) AS BIGINT) AS n_ratings, CAST(count(DISTINCT user_id) AS BIGINT) AS n_raters,
+       avg(rating) AS mean_rating
+FROM u GROUP BY 1
+"""
+
+
+def rating_activity_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings, distinct raters and mean rating per UTC calendar month."""
+    return R.rating_activity_by_month(Tables(spark, base).user_ratings)

@@ -31,6 +31,14 @@ def explode_rating_forms(spark: SparkSession, base: str) -> DataFrame:
     return FM.explode_forms(Tables(spark, base).rating_forms).rows
 
 
+REJECTED_RATING_FORMS_SQL = f"""
+WITH {_FORMS_CTE}
+SELECT submission_id, user_id, CAST(len(item_ids) AS INTEGER) AS n_item_ids,
+       CAST(len(scores) AS INTEGER) AS n_scores, submitted_at
+FROM d WHERE len(item_ids) <> len(scores)
+"""
+
+
 def rejected_rating_forms(spark: SparkSession, base: str) -> DataFrame:
     """Distinct forms with unequal array lengths, with both lengths."""
     return FM.explode_forms(Tables(spark, base).rating_forms).rejected

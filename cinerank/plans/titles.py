@@ -61,6 +61,12 @@ def write_parsed_titles(spark: SparkSession, base: str, out_root: str) -> int:
     return spark.read.parquet(f"{out_root}/quarantine").count()
 
 
+QUARANTINED_TITLE_LINES_SQL = f"""
+WITH parsed AS ({PARSED_TITLES_SQL})
+SELECT line_no, line FROM title_lines WHERE line_no NOT IN (SELECT line_no FROM parsed)
+"""
+
+
 def unique_titles(spark: SparkSession, base: str) -> DataFrame:
     """The title lookup used for recommendation output."""
     return title_lookup(spark, base)

@@ -302,3 +302,28 @@ def test_corpus_profile_counts_each_defect(spark):
 def test_types_of_the_declared_tables():
     assert SCHEMAS["rec_results"]["score"].dataType == T.FloatType()
     assert SCHEMAS["accounts"]["status"].dataType == T.IntegerType()
+
+
+def test_title_file_read_keeps_the_later_line(spark):
+    folder = fresh(spark, "titles")
+    spark.createDataFrame([("1::First::A",), ("bad line",), ("1::Second",), ("2::Two::B",)],
+                          "line string").coalesce(1).write.text(folder)
+    parsed = TL.parse_title_lines(TL.read_title_file(spark, folder))
+    got = {r["item_id"]: r["title"] for r in TL.unique_titles(parsed.titles).collect()}
+    assert got == {1: "Second", 2: "Two"}
+    assert parsed.quarantine.count() == 1
+
+
+def test_top_k_drops_nan_and_breaks_ties_by_item(spark):
+    from cinerank.operators.scoring import top_k
+    rows = [(1, i, 2.0) for i in range(20, 8, -1)] + [(1, 99, float("nan"))]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, prediction double")
+    got = [r["item_id"] for r in top_k(df, 9).orderBy("rank").collect()]
+    assert got == list(range(9, 18))
+
+
+def test_join_actuals_counts_repeats_once_each(spark):
+    from cinerank.operators.scoring import join_actuals
+    preds = spark.createDataFrame([(1, 2, 3.0)], "user_id long, item_id long, prediction double")
+    actual = ratings_df(spark, [(1, 2, 4.0, 1), (1, 2, 4.0, 1), (1, 3, 1.0, 1)])
+    assert join_actuals(preds, actual).count() == 2

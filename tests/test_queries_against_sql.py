@@ -59,6 +59,10 @@ CASES = [
     (titles.parse_title_lines, titles.PARSED_TITLES_SQL),
     (titles.unique_titles, titles.UNIQUE_TITLES_SQL),
     (titles.attach_titles, titles.ATTACH_TITLES_SQL),
+    (titles.quarantined_title_lines, titles.QUARANTINED_TITLE_LINES_SQL),
+    (forms.rejected_rating_forms, forms.REJECTED_RATING_FORMS_SQL),
+    (corpus.item_rating_summary, corpus.ITEM_RATING_SUMMARY_SQL),
+    (corpus.rating_activity_by_month, corpus.RATING_ACTIVITY_BY_MONTH_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
