@@ -87,12 +87,24 @@ def global_mean(training: DataFrame) -> DataFrame:
 
 
 def baseline_rmse(training: DataFrame) -> DataFrame:
-    """Error of always predicting the mean known rating, over every test row."""
-    mean = training.where(F.col("split") != "test").agg(F.avg("rating")).scalar()
-    test = training.where(F.col("split") == "test")
-    stats = test.agg(F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2))).alias("baseline_rmse"),
-                     F.count(F.lit(1)).alias("n_test"))
-    return stats.select(mean.alias("mean_rating"), "baseline_rmse", "n_test")
+    """Error of always predicting the mean known rating, over every test row.
+
+    One pass: the known mean and the test sums come out of the same aggregate, and
+    sum((r - m)^2) is expanded as sum(r^2) - 2 m sum(r) + n m^2.  Ratings are small numbers, so
+    the expansion loses nothing measurable even over a very large corpus.
+    """
+    split, r = F.col("split"), F.col("rating")
+    known, test = split != "test", split == "test"
+    sums = training.agg(
+        F.avg(F.when(known, r)).alias("mean_rating"),
+        F.sum(F.when(test, r)).alias("s1"),
+        F.sum(F.when(test, r * r)).alias("s2"),
+        F.count_if(test).alias("n_test"))
+    m, n = F.col("mean_rating"), F.col("n_test")
+    mse = (F.col("s2") - 2 * m * F.col("s1") + n * m * m) / n
+    return sums.select("mean_rating",
+                       F.when(n > 0, F.sqrt(F.greatest(mse, F.lit(0.0)))).alias("baseline_rmse"),
+                       "n_test")
 
 
 def cold_start_report(training: DataFrame) -> DataFrame:
