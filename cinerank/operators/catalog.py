@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import release_label, utc_date
-from cinerank.operators.paging import numbered_from, page_envelopes, paged
+from cinerank.operators.paging import assign_ids, page_envelopes, paged
 from cinerank.sources.tables import CATALOG_COLUMNS, LISTING_COLUMNS
 
 CATALOG_FIELDS = CATALOG_COLUMNS[1:]          # the six fields an admin fills in
@@ -113,31 +113,50 @@ def assign_item_ids(catalog: DataFrame, edits: DataFrame) -> DataFrame:
 
     Ids are consecutive and above every existing id, so they cannot collide.
     """
-    adds = edits.where(normalised_action() == "add").drop("item_id")
-    start = F.coalesce(catalog.agg(F.max("item_id")).scalar(), F.lit(0))
-    return numbered_from(adds, [F.col("edit_id").asc()], start, "item_id")
+    adds = edits.where(normalised_action() == "add")
+    return assign_ids(catalog, adds, "item_id", [F.col("edit_id").asc()])
+
+
+def add_items(catalog: DataFrame, listings: DataFrame, new: DataFrame,
+              created_at: Column | str = "edited_at",
+              listing_ids_above: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Append new items (with item ids already assigned) to the catalog and the listing feed.
+
+    Listings get consecutive ids in ``edit_id`` order above the maximum of
+    ``listing_ids_above`` (default: ``listings``) and their creation time from ``created_at``.
+    """
+    made = F.col(created_at) if isinstance(created_at, str) else created_at
+    above = listings if listing_ids_above is None else listing_ids_above
+    listed = (assign_ids(above, new, "listing_id", [F.col("edit_id").asc()])
+              .withColumn("created_at", made).select(*LISTING_COLUMNS))
+    return (catalog.select(*CATALOG_COLUMNS).unionByName(new.select(*CATALOG_COLUMNS)),
+            listings.select(*LISTING_COLUMNS).unionByName(listed))
+
+
+def remove_items(catalog: DataFrame, listings: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delete every row of the given item ids from both tables; unknown ids change nothing.
+
+    Ratings and stored results are left alone.
+    """
+    gone = ids.select("item_id").where(F.col("item_id").isNotNull()).distinct()
+    return (catalog.join(gone, "item_id", "left_anti").select(*CATALOG_COLUMNS),
+            listings.join(gone, "item_id", "left_anti").select(*LISTING_COLUMNS))
 
 
 def apply_catalog_edits(catalog: DataFrame, listings: DataFrame, edits: DataFrame) -> CatalogChange:
     """Apply additions and removals to the catalog and the listing feed together.
 
-    Removals delete every row of the named id from both tables (unknown or null ids change
-    nothing).  Additions get fresh consecutive item ids and are appended to the catalog and,
-    with consecutive listing ids above the current maximum and ``created_at = edited_at``, to
-    the listing feed.  Ratings and stored results are not touched.  The result depends only on
-    the inputs, so re-running the same edits on the same tables gives the same snapshots.
+    Removals (action trimmed and lower-cased) delete the named ids from both tables; additions
+    get fresh consecutive item ids and are appended to both, listed at their edit time.  Other
+    actions are reported as ignored.  The result depends only on the inputs, so re-running the
+    same edits on the same tables gives the same snapshots.
     """
     action = normalised_action()
-    removed = edits.where((action == "remove") & F.col("item_id").isNotNull()).select("item_id")
+    removed = edits.where(action == "remove").select("item_id")
+    kept_catalog, kept_listings = remove_items(catalog, listings, removed)
     added = assign_item_ids(catalog, edits)
-    next_catalog = (catalog.select(*CATALOG_COLUMNS).join(removed.distinct(), "item_id", "left_anti")
-                    .unionByName(added.select(*CATALOG_COLUMNS)))
-    start = F.coalesce(listings.agg(F.max("listing_id")).scalar(), F.lit(0))
-    new_listings = (numbered_from(added, [F.col("edit_id").asc()], start, "listing_id")
-                    .withColumn("created_at", F.col("edited_at")).select(*LISTING_COLUMNS))
-    next_listings = (listings.select(*LISTING_COLUMNS)
-                     .join(removed.distinct(), "item_id", "left_anti")
-                     .select(*LISTING_COLUMNS).unionByName(new_listings))
+    next_catalog, next_listings = add_items(kept_catalog, kept_listings, added,
+                                            listing_ids_above=listings)
     ignored = edits.where(~F.coalesce(action.isin("add", "remove"), F.lit(False)))
     return CatalogChange(next_catalog, next_listings, ignored)
 

@@ -179,6 +179,19 @@ def test_removed_item_drops_from_the_results_page(spark):
     assert change.listings.where("item_id = 4").count() == 0
 
 
+def test_new_listings_are_numbered_above_the_table_as_read(spark):
+    catalog = spark.createDataFrame([(i, f"t{i}", None, None, None, None, None) for i in (1, 2)],
+                                    SCHEMAS["catalog_entries"])
+    listings = catalog.select(F.col("item_id").alias("listing_id"), "*",
+                              F.current_timestamp().alias("created_at"))
+    edits = spark.createDataFrame(
+        [(1, "remove", 2, None, None, None, None, None, None, _t(1)),
+         (2, "add", None, "new", None, None, None, None, None, _t(2))], SCHEMAS["catalog_edits"])
+    change = CT.apply_catalog_edits(catalog, listings, edits)
+    got = sorted((r["listing_id"], r["item_id"]) for r in change.listings.collect())
+    assert got == [(1, 1), (3, 3)]
+
+
 def test_additions_get_consecutive_ids_above_the_maximum(spark):
     catalog = spark.createDataFrame([(10, "a", None, None, None, None, None)],
                                     SCHEMAS["catalog_entries"])
