@@ -140,28 +140,25 @@ def validate_rating_corpus(corpus: DataFrame) -> DataFrame:
     to 5.0), ms_ts (ts >= 1e12, i.e. milliseconds), negative_ts, exact_repeat (rows minus
     distinct rows), repeated_pair ((user, item) with more than one distinct row), n_rows.
 
-    Three aggregation levels, each shrinking the data: distinct rows with their multiplicity,
-    then (user, item) pairs, then one global row.
+    One shuffle on (user, item): each pair's row count, its number of distinct
+    (rating, ts) values (nulls equal, NaN equal) and the per-row checks come out of a single
+    aggregate -- Spark plans one distinct aggregate as a partial aggregate on
+    (user, item, rating, ts) exchanged by (user, item) -- then one global row.  Repeats of a
+    hot pair collapse map-side.
     """
     r, ts = F.col("rating"), F.col("ts")
     lo, hi = HALF_STAR_SCALE
     numeric = r.isNotNull() & ~F.isnan(r)
     on_scale = (r * 2 == F.floor(r * 2)) & (r >= lo) & (r <= hi)
-    distinct_rows = corpus.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    c = F.col("c")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, c).otherwise(0))
-
-    per_pair = distinct_rows.groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.sum(c).alias("n_rows"),
-        weighted(r.isNull()).alias("null_rating"),
-        weighted(F.coalesce(F.isnan(r), F.lit(False))).alias("nan_rating"),
-        weighted(ts.isNull()).alias("null_ts"),
-        weighted(numeric & ~on_scale).alias("off_scale"),
-        weighted(ts >= 1_000_000_000_000).alias("ms_ts"),
-        weighted(ts < 0).alias("negative_ts"),
+    per_pair = corpus.groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct("rating", "ts")).alias("n_distinct"),
+        F.count_if(r.isNull()).alias("null_rating"),
+        F.count_if(F.coalesce(F.isnan(r), F.lit(False))).alias("nan_rating"),
+        F.count_if(ts.isNull()).alias("null_ts"),
+        F.count_if(numeric & ~on_scale).alias("off_scale"),
+        F.count_if(ts >= 1_000_000_000_000).alias("ms_ts"),
+        F.count_if(ts < 0).alias("negative_ts"),
     )
     checks = ["null_rating", "nan_rating", "null_ts", "off_scale", "ms_ts", "negative_ts"]
     total = per_pair.agg(

@@ -39,6 +39,11 @@ def training_set(spark: SparkSession, base: str) -> DataFrame:
     return _training(spark, base)
 
 
+def write_training_set(spark: SparkSession, base: str, out_path: str) -> None:
+    """Write the labelled rows partitioned by split, so a reader of one split prunes the rest."""
+    _training(spark, base).write.mode("errorifexists").partitionBy("split").parquet(out_path)
+
+
 KNOWN_RATINGS_SQL = _WITH_TRAINING + """
 SELECT user_id, item_id, rating, ts FROM training WHERE split <> 'test'
 """
@@ -173,7 +178,7 @@ def validate_rating_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 def write_corpus_profile(spark: SparkSession, base: str, out_path: str) -> None:
     """Write the defect profile as a small Parquet table next to a corpus snapshot."""
-    validate_rating_corpus(spark, base).coalesce(1).write.mode("overwrite").parquet(out_path)
+    validate_rating_corpus(spark, base).coalesce(1).write.mode("errorifexists").parquet(out_path)
 
 
 DUPLICATE_RATING_PAIRS_SQL = """
