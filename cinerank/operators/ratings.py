@@ -140,11 +140,10 @@ def validate_rating_corpus(corpus: DataFrame) -> DataFrame:
     to 5.0), ms_ts (ts >= 1e12, i.e. milliseconds), negative_ts, exact_repeat (rows minus
     distinct rows), repeated_pair ((user, item) with more than one distinct row), n_rows.
 
-    One shuffle on (user, item): each pair's row count, its number of distinct
-    (rating, ts) values (nulls equal, NaN equal) and the per-row checks come out of a single
-    aggregate -- Spark plans one distinct aggregate as a partial aggregate on
-    (user, item, rating, ts) exchanged by (user, item) -- then one global row.  Repeats of a
-    hot pair collapse map-side.
+    One scan and one pair-level aggregate: each (user, item) pair's row count, its number of
+    distinct (rating, ts) values (nulls equal, NaN equal) and the per-row checks, then one
+    global row.  Spark evaluates the distinct count by first aggregating on the whole row, so
+    repeats of a hot pair collapse map-side before any exchange.
     """
     r, ts = F.col("rating"), F.col("ts")
     lo, hi = HALF_STAR_SCALE
