@@ -340,3 +340,13 @@ def test_join_actuals_counts_repeats_once_each(spark):
     preds = spark.createDataFrame([(1, 2, 3.0)], "user_id long, item_id long, prediction double")
     actual = ratings_df(spark, [(1, 2, 4.0, 1), (1, 2, 4.0, 1), (1, 3, 1.0, 1)])
     assert join_actuals(preds, actual).count() == 2
+
+
+def test_applying_forms_to_their_own_output_changes_nothing(spark):
+    personal = ratings_df(spark, [(5, 9, 4.0, 1), (6, 9, 3.0, 1)])
+    forms = _forms(spark, [(1, 5, [1, 2], [4.0, 0.0], _t(1), _t(1)),
+                           (2, 7, [3], [None], _t(2), _t(2))])
+    once = FM.apply_rating_forms(personal, forms)
+    twice = FM.apply_rating_forms(once, forms)
+    norm = sorted(tuple(r) for r in once.collect())
+    assert sorted(tuple(r) for r in twice.collect()) == norm

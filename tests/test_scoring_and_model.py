@@ -133,3 +133,28 @@ def test_recommendation_laws_on_small_tables(spark):
         stored_users = {r["user_id"] for r in rec.results.where(
             F.col("user_id").isin(list(served))).select("user_id").distinct().collect()}
         assert stored_users == set(per_user)
+
+
+def test_both_scoring_paths_agree(spark):
+    from cinerank.operators.model import predict
+    from cinerank.operators.scoring import top_k
+    train = _low_rank_ratings(spark, n_users=30, n_items=20, seed=11)
+    model = fit_als(train, rank=3, reg=0.1, iterations=5, blocks=2)
+    users = train.select("user_id").distinct()
+    items = train.select("item_id").distinct()
+    pairs = users.join(items.hint("broadcast"), how="cross")   # 600 pairs built for the test
+    via_model = {(r["user_id"], r["item_id"]): r["prediction"]
+                 for r in predict(model, pairs).collect()}
+    via_tables = {(r["user_id"], r["item_id"]): r["prediction"]
+                  for r in predict_pairs(pairs, model.userFactors, model.itemFactors).collect()}
+    assert via_model.keys() == via_tables.keys()
+    for key, value in via_model.items():
+        assert value == pytest.approx(via_tables[key], rel=1e-5, abs=1e-5)
+    seen = train.select("user_id", "item_id")
+    unseen = pairs.join(seen, ["user_id", "item_id"], "left_anti")
+    ranked = top_k(predict_pairs(unseen, model.userFactors, model.itemFactors), k=5).collect()
+    blocked = top_k_unseen(model.userFactors, model.itemFactors, users, items, seen, k=5,
+                           item_block_size=7).collect()
+    a = sorted((r["user_id"], r["rank"], r["item_id"]) for r in ranked)
+    b = sorted((r["user_id"], r["rank"], r["item_id"]) for r in blocked)
+    assert a == b
