@@ -1,4 +1,8 @@
-"""Hand-built rows for the behaviours that are easy to get wrong."""
+"""Hand-built rows for the behaviours that are easy to get wrong.
+
+Every row, name and line here is made up for the tests; malformed lines are malformed on
+purpose.
+"""
 
 from __future__ import annotations
 
@@ -38,6 +42,7 @@ def fresh(spark, label):
 
 def test_malformed_rating_text_fails_the_read(spark):
     folder = fresh(spark, "bad-text")
+    # the second line is deliberately malformed
     spark.createDataFrame([("1::2::3.5::10",), ("x::1::3::10",)], "line string") \
         .write.text(folder)
     with pytest.raises((PySparkException, Py4JJavaError)):

@@ -1,4 +1,7 @@
-"""Versioned snapshots and the rating-form stream, checked against the batch job."""
+"""Versioned snapshots and the rating-form stream, checked against the batch job.
+
+The forms and ratings here are made up for the tests.
+"""
 
 from __future__ import annotations
 
