@@ -78,12 +78,16 @@ def parse_recommendation_lines(lines: DataFrame, col: str = "line") -> DataFrame
 
 
 def _loaded_names(spark: SparkSession, dest: str) -> set[str]:
-    from pyspark.errors import AnalysisException
-    try:
-        rows = spark.read.parquet(dest).select("file_name").distinct().collect()
-    except AnalysisException:
+    """File names already landed: the ``file_name=`` partition folders of ``dest``."""
+    from urllib.parse import unquote
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(dest)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return set()
-    return {r[0] for r in rows}
+    prefix = "file_name="
+    return {unquote(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)}
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -103,10 +107,11 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 def ingest_folder(spark: SparkSession, src: str, dest: str) -> int:
     """Append the ratings of files in ``src`` not loaded before to the Parquet table ``dest``.
 
-    Each row records its ``file_name``; a file name is loaded once, so a second run over an
-    unchanged folder adds nothing.  Subfolders are not read, and source files are never
-    modified, moved or removed.  Only file names pass through the driver.  Returns the
-    number of files loaded by this run.
+    Each row records its ``file_name``, and the table is partitioned by it, so finding the
+    names already loaded is a listing of partition folders rather than a scan of the table.  A
+    file name is loaded once; a second run over an unchanged folder adds nothing.  Subfolders
+    are not read, and source files are never modified, moved or removed.  Only file names pass
+    through the driver.  Returns the number of files loaded by this run.
     """
     loaded = _loaded_names(spark, dest)
     new = [p for p in list_files(spark, src) if p.rsplit("/", 1)[-1] not in loaded]
@@ -114,5 +119,5 @@ def ingest_folder(spark: SparkSession, src: str, dest: str) -> int:
         return 0
     rows = read_rating_text(spark, new).select(
         "*", F.col("_metadata.file_name").alias("file_name"))
-    rows.write.mode("append").parquet(dest)
+    rows.write.mode("append").partitionBy("file_name").parquet(dest)
     return len(new)
