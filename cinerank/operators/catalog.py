@@ -178,3 +178,15 @@ def shown_result_counts(recs: DataFrame, catalog: DataFrame) -> DataFrame:
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_stored"),
                  F.count("_shown").alias("n_shown")))
+
+
+def recommendation_coverage(recs: DataFrame) -> DataFrame:
+    """Per recommended item: distinct users it is stored for, stored rows and mean score.
+
+    Shows whether a few blockbusters crowd every user's list.  The distinct-user count is
+    aggregated on (item, user) first, so a hot item costs one partial row per partition.
+    """
+    return (recs.groupBy("item_id")
+            .agg(F.count_distinct("user_id").alias("n_users"),
+                 F.count(F.lit(1)).alias("n_rows"),
+                 F.avg("score").alias("mean_score")))

@@ -198,3 +198,15 @@ def shown_result_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per user, stored results and how many of them can still be shown."""
     t = Tables(spark, base)
     return CT.shown_result_counts(t.rec_results, t.catalog_entries)
+
+
+RECOMMENDATION_COVERAGE_SQL = """
+SELECT item_id, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
+       CAST(count(*) AS BIGINT) AS n_rows, avg(score) AS mean_score
+FROM rec_results GROUP BY item_id
+"""
+
+
+def recommendation_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per stored recommended item: how many users got it, rows and mean score."""
+    return CT.recommendation_coverage(Tables(spark, base).rec_results)
