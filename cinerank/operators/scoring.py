@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.columns import dot
 
 RANKED_SCHEMA = "user_id long, rank int, item_id long, score double"
+MIN_BLOCK_USERS = 64
 
 
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
@@ -191,9 +192,10 @@ def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: Data
                    "left_semi"))
     n_items = items.count()
     n_users = users.count()
-    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    # enough user blocks to keep every core busy, but never blocks of a handful of users
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_users / MIN_BLOCK_USERS))
     n_ib = _block_count(n_items, item_block_size)
-    n_ub = _block_count(n_users, user_block_size, at_least=parallelism)
+    n_ub = _block_count(n_users, user_block_size, at_least=max(1, busy))
     ub = F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int")
     ib = F.pmod(F.xxhash64("item_id"), F.lit(n_ib)).cast("int")
 
