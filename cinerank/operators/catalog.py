@@ -133,7 +133,8 @@ def add_items(catalog: DataFrame, listings: DataFrame, new: DataFrame,
             listings.select(*LISTING_COLUMNS).unionByName(listed))
 
 
-def remove_items(catalog: DataFrame, listings: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def remove_items(catalog: DataFrame, listings: DataFrame,
+                 ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete every row of the given item ids from both tables; unknown ids change nothing.
 
     Ratings and stored results are left alone.

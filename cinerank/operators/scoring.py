@@ -36,8 +36,9 @@ def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataF
     i = item_factors.select(F.col("id").cast("bigint").alias("item_id"),
                             F.col("features").alias("_if"))
     joined = pairs.join(u, "user_id", "left").join(i, "item_id", "left")
+    uf, itf = F.col("_uf").cast("array<double>"), F.col("_if").cast("array<double>")
     value = (F.when(F.col("_uf").isNull() | F.col("_if").isNull(), F.lit(float("nan")))
-             .otherwise(dot(F.col("_uf").cast("array<double>"), F.col("_if").cast("array<double>"))))
+             .otherwise(dot(uf, itf)))
     return joined.withColumn(name, value).drop("_uf", "_if")
 
 
@@ -110,9 +111,39 @@ def _top_k_block(k: int, chunk: int):
     """Per (user block, item block): score every user against every item, keep the best k.
 
     The user side carries two kinds of rows: factor rows (``features`` set) and exclusion rows
-    (``excluded`` set, the user's excluded item ids of this item block).
+    (``excluded`` set, the user's excluded item ids of this item block).  Users are scored a
+    chunk at a time, so memory is one chunk-by-block score matrix.  Everything the task runs is
+    defined in here, so it ships to executors by value and needs only numpy and pandas there.
     """
 
+    def _top_k_rows(scores: np.ndarray, item_ids: np.ndarray, k: int):
+        """Best ``k`` finite entries of every row of ``scores``, ties to the lower item id.
+
+        Fully vectorised: a partial sort finds each row's k-th value, everything above it is
+        kept, and among entries equal to it only the lowest columns (lowest item ids, as columns
+        are in item order) fill the remaining places.  Returns (row, rank, column) arrays.
+        """
+        m, n = scores.shape
+        take = min(k, n)
+        if take == 0 or m == 0:
+            empty = np.zeros(0, dtype=np.int64)
+            return empty, empty.astype(np.int32), empty
+        if take < n:
+            part = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+            kth = scores[np.arange(m)[:, None], part].min(axis=1)
+        else:
+            kth = scores.min(axis=1)
+        above = scores > kth[:, None]
+        equal = scores == kth[:, None]
+        room = take - above.sum(axis=1)
+        first_equal = equal & (np.cumsum(equal, axis=1) <= room[:, None])
+        chosen = (above | first_equal) & np.isfinite(scores)
+        rows, cols = np.nonzero(chosen)
+        order = np.lexsort((item_ids[cols], -scores[rows, cols], rows))
+        rows, cols = rows[order], cols[order]
+        rank = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
+        return rows, rank, cols
+
     def empty() -> pd.DataFrame:
         return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
                              "rank": pd.Series([], dtype="int32"),
@@ -122,56 +153,45 @@ def _top_k_block(k: int, chunk: int):
     def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return empty()
-        banned: dict[int, list] = {}
-        for uid, ex in zip(users["user_id"], users["excluded"]):
-            if ex is not None and len(ex):
-                banned.setdefault(int(uid), []).extend(int(x) for x in ex)
-        users = users[users["features"].notna()]
-        if users.empty:
+        has_vector = users["features"].notna()
+        factors = users[has_vector]
+        if factors.empty:
             return empty()
         items = items.sort_values("item_id", kind="stable")
         item_ids = items["item_id"].to_numpy(dtype=np.int64)
         item_mat = np.stack(items["features"].to_numpy()).astype(np.float64)
-        column_of = {int(x): j for j, x in enumerate(item_ids)}
-        user_ids = users["user_id"].to_numpy(dtype=np.int64)
-        user_mat = np.stack(users["features"].to_numpy()).astype(np.float64)
-        take = min(k, len(item_ids))
-        out_u, out_r, out_i, out_s = [], [], [], []
+        user_ids = factors["user_id"].to_numpy(dtype=np.int64)
+        user_mat = np.stack(factors["features"].to_numpy()).astype(np.float64)
+
+        banned = users.loc[~has_vector, ["user_id", "excluded"]].explode("excluded").dropna()
+        ex_row = pd.Index(user_ids).get_indexer(banned["user_id"].to_numpy(dtype=np.int64))
+        ex_col = pd.Index(item_ids).get_indexer(banned["excluded"].to_numpy(dtype=np.int64))
+        keep = (ex_row >= 0) & (ex_col >= 0)
+        ex_row, ex_col = ex_row[keep], ex_col[keep]
+        by_row = np.argsort(ex_row, kind="stable")
+        ex_row, ex_col = ex_row[by_row], ex_col[by_row]
+
+        parts = []
         for start in range(0, len(user_ids), chunk):
-            scores = user_mat[start:start + chunk] @ item_mat.T
-            for row in range(scores.shape[0]):
-                s = scores[row]
-                uid = int(user_ids[start + row])
-                cols = [column_of[x] for x in banned.get(uid, ()) if x in column_of]
-                if cols:
-                    s[cols] = -np.inf
-                finite = np.isfinite(s)
-                n_finite = int(finite.sum())
-                if n_finite == 0:
-                    continue
-                if take < n_finite:
-                    kth = np.partition(s[finite], -take)[-take]
-                    cand = np.flatnonzero(finite & (s >= kth))
-                else:
-                    cand = np.flatnonzero(finite)
-                order = np.lexsort((item_ids[cand], -s[cand]))[:take]
-                chosen = cand[order]
-                out_u.append(np.full(len(chosen), uid, dtype=np.int64))
-                out_r.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
-                out_i.append(item_ids[chosen])
-                out_s.append(s[chosen])
-        if not out_u:
-            return empty()
-        return pd.DataFrame({"user_id": np.concatenate(out_u), "rank": np.concatenate(out_r),
-                             "item_id": np.concatenate(out_i), "score": np.concatenate(out_s)})
+            stop = min(start + chunk, len(user_ids))
+            scores = user_mat[start:stop] @ item_mat.T
+            lo, hi = np.searchsorted(ex_row, [start, stop])
+            scores[ex_row[lo:hi] - start, ex_col[lo:hi]] = -np.inf
+            scores[np.isnan(scores)] = -np.inf
+            rows, rank, cols = _top_k_rows(scores, item_ids, k)
+            if len(rows):
+                parts.append(pd.DataFrame({"user_id": user_ids[start + rows], "rank": rank,
+                                           "item_id": item_ids[cols],
+                                           "score": scores[rows, cols]}))
+        return pd.concat(parts, ignore_index=True) if parts else empty()
 
     return run
 
 
 def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: DataFrame,
                  candidates: DataFrame, exclusions: DataFrame | None, k: int = 9,
-                 user_block_size: int = 4096, item_block_size: int = 16384,
-                 chunk: int = 256) -> DataFrame:
+                 user_block_size: int = 65536, item_block_size: int = 32768,
+                 chunk: int = 512) -> DataFrame:
     """Each target's ``k`` best candidate items it has not been excluded from, exactly.
 
     ``targets`` (user_id) are scored against ``candidates`` (item_id) that have a vector; pairs
@@ -179,6 +199,11 @@ def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: Data
     ``(user_id, rank, item_id, score)`` with rank 1..n, score not increasing, ties broken by
     the lower item id.  Users or items without a vector give no rows.
 
+    Block sizes bound task memory (one block of item vectors plus one chunk-by-block score
+    matrix) and set the copying cost: every item vector goes to each user block and every user
+    vector to each item block, so user blocks are made large -- user vectors are only streamed
+    through in chunks -- to keep the number of item copies small.
+
     Shuffles: exclusions are reduced to one id set per (user, item block) map-side; factor
     rows and exclusion sets then meet the item blocks in a single co-group.  With one item
     block every user's list is final inside its task; otherwise a window merges the per-block

@@ -169,7 +169,8 @@ RATING_FORM_PREPARATION_SQL = (f"WITH {_ACCESS_CTE},\n"
 def sample_items_to_rate(spark: SparkSession, base: str) -> DataFrame:
     """Four reproducible pool draws per active account."""
     t = Tables(spark, base)
-    return AC.sample_items_to_rate(AC.active_accounts(t.accounts), CT.rating_pool(t.catalog_entries))
+    pool = CT.rating_pool(t.catalog_entries)
+    return AC.sample_items_to_rate(AC.active_accounts(t.accounts), pool)
 
 
 def rating_form_preparation(spark: SparkSession, base: str) -> DataFrame:
