@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import accounts as AC
 from cinerank.operators import catalog as CT
 from cinerank.operators import forms as FM
+from cinerank.plans.catalog import RATING_POOL_SQL
 from cinerank.sources import snapshots
 from cinerank.sources.tables import Tables
 
@@ -138,15 +139,6 @@ def account_page_json(spark: SparkSession, base: str) -> DataFrame:
     return AC.account_page_json(Tables(spark, base).accounts)
 
 
-# The rating pool: first 1,000 catalog rows by (item_id, title, picture), numbered from 0.
-RATING_POOL_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY item_id NULLS FIRST, title NULLS FIRST,
-                                        picture NULLS FIRST) - 1 AS INTEGER) AS pool_no,
-       item_id, title, picture
-FROM catalog_entries
-ORDER BY item_id NULLS FIRST, title NULLS FIRST, picture NULLS FIRST LIMIT 1000
-"""
-
 _DRAW_SQL = """
 pool AS ({pool}),
 d AS (
