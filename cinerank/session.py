@@ -19,7 +19,8 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
                   driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
-    UTC session time, adaptive execution with skew-join splitting, and no web UI.
+    UTC session time, adaptive execution with skew-join splitting, checkpoint files removed
+    once nothing references them, and no web UI.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -31,6 +32,7 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
