@@ -60,7 +60,7 @@ def recommend_excluding_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommend_job(spark: SparkSession, base: str, out_root: str, exclude: str = "personal",
-                  targets: DataFrame | None = None) -> int:
+                  targets: DataFrame | list[int] | None = None) -> int:
     """Run the whole job and publish the next stored results together with its trial metrics
     and the targets it skipped.  Returns the published version."""
     t = Tables(spark, base)

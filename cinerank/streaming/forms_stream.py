@@ -70,11 +70,13 @@ def apply_batch(spark: SparkSession, forms: DataFrame, out_root: str, batch_id:
 
 def start_rating_form_stream(spark: SparkSession, source_dir: str, initial: DataFrame,
                              out_root: str, checkpoint: str, available_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             interval: str | None = None) -> StreamingQuery:
     """Start the stream over the Parquet form files in ``source_dir``.
 
-    ``available_now`` processes what is there and stops (scheduled runs and tests); otherwise
-    the query keeps running with the default trigger.
+    ``available_now`` processes what is there and stops (scheduled runs and tests).  Otherwise
+    the query keeps running, starting a micro-batch every ``interval`` (for example
+    ``"1 minute"``) or as soon as the previous one ends.
     """
     reader = spark.readStream.schema(SCHEMAS["rating_forms"])
     if max_files_per_trigger:
@@ -87,6 +89,8 @@ def start_rating_form_stream(spark: SparkSession, source_dir: str, initial: Data
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -355,3 +355,11 @@ def test_applying_forms_to_their_own_output_changes_nothing(spark):
     twice = FM.apply_rating_forms(once, forms)
     norm = sorted(tuple(r) for r in once.collect())
     assert sorted(tuple(r) for r in twice.collect()) == norm
+
+
+def test_jdbc_reader_needs_bounds_with_a_partition_column(spark):
+    from cinerank.sources.jdbc import read_jdbc
+    # the URL is made up for the test; the call fails before any connection is tried
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:example://nowhere/db", "personal_ratings",
+                  partition_column="user_id", num_partitions=4)
