@@ -61,12 +61,13 @@ def recommend_excluding_history(spark: SparkSession, base: str) -> DataFrame:
 
 def recommend_job(spark: SparkSession, base: str, out_root: str, exclude: str = "personal",
                   targets: DataFrame | list[int] | None = None) -> int:
-    """Run the whole job and publish the next stored results together with its trial metrics
-    and the targets it skipped.  Returns the published version."""
+    """Run the whole job and publish the next stored results together with its trial metrics,
+    the chosen model's test evaluation and the targets it skipped.  Returns the version."""
     t = Tables(spark, base)
     rec = RC.recommend(t.user_ratings, t.personal_ratings, title_lookup(spark, base),
                        t.rec_results, targets=targets, exclude=exclude)
     return snapshots.publish(spark, out_root, {"rec_results": rec.results, "trials": rec.trials,
+                                               "evaluation": rec.evaluation,
                                                "skipped_targets": rec.skipped},
                              note=f"recommend exclude={exclude}")
 
