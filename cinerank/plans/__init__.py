@@ -1,0 +1 @@
+"""Whole jobs: (spark, folder of tables) -> DataFrame, with SQL statements of their results."""

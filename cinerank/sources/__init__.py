@@ -1,0 +1 @@
+"""Reading and writing tables, text, JDBC and versioned snapshots."""
