@@ -17,10 +17,7 @@ from cinerank.functions.columns import release_label, utc_date
 from cinerank.operators.paging import assign_ids, page_envelopes, paged
 from cinerank.sources.tables import CATALOG_COLUMNS, LISTING_COLUMNS
 
-CATALOG_FIELDS = CATALOG_COLUMNS[1:]          # the six fields an admin fills in
 PAGE_COLUMNS = ["item_id", "title", "release_date", "director", "lead_actors", "picture"]
-DETAIL_COLUMNS = ["item_id", "title", "release_label", "director", "lead_actors", "description",
-                  "picture"]
 POOL_ORDER = ["item_id", "title", "picture"]
 
 
