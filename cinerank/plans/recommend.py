@@ -98,3 +98,20 @@ def unseen_candidate_counts(spark: SparkSession, base: str) -> DataFrame:
             .select("user_id", n_titled.alias("n_titled"),
                     F.coalesce("n_excluded", F.lit(0)).cast("bigint").alias("n_excluded"))
             .withColumn("n_candidates", F.col("n_titled") - F.col("n_excluded")))
+
+
+def recommend_all_raters(spark: SparkSession, base: str, k: int = 9) -> DataFrame:
+    """Every corpus rater's ``k`` best titled items they have not rated, from one model.
+
+    The model is the single fit of :func:`fit_factor_model`; candidates exclude every item in
+    the rater's corpus rows.  This is the all-users workload: the blocked scorer ranks each
+    rater against every titled item without materialising the pairs.
+    """
+    from cinerank.operators.scoring import top_k_unseen
+    t = Tables(spark, base)
+    model = fit_als(_split(_training(spark, base), "train"), rank=8, reg=0.1, iterations=10)
+    raters = t.user_ratings.select("user_id").distinct()
+    titles = title_lookup(spark, base)
+    ranked = top_k_unseen(model.userFactors, model.itemFactors, raters, titles.select("item_id"),
+                          t.user_ratings.select("user_id", "item_id"), k)
+    return RC.titled(ranked.withColumn("score", F.col("score").cast("float")), titles)

@@ -158,3 +158,23 @@ def test_both_scoring_paths_agree(spark):
     a = sorted((r["user_id"], r["rank"], r["item_id"]) for r in ranked)
     b = sorted((r["user_id"], r["rank"], r["item_id"]) for r in blocked)
     assert a == b
+
+
+def test_all_raters_recommendations_obey_the_laws(spark):
+    from cinerank.plans.recommend import recommend_all_raters
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = Tables(spark, base)
+    rows = recommend_all_raters(spark, base).collect()
+    rated = {(r["user_id"], r["item_id"])
+             for r in t.user_ratings.select("user_id", "item_id").distinct().collect()}
+    titled_ids = {r["item_id"] for r in title_lookup(spark, base).collect()}
+    per_user: dict[int, list] = {}
+    for r in rows:
+        per_user.setdefault(r["user_id"], []).append(r)
+        assert (r["user_id"], r["item_id"]) not in rated
+        assert r["item_id"] in titled_ids and not np.isnan(r["score"])
+    assert per_user
+    for recs in per_user.values():
+        recs.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in recs] == list(range(1, len(recs) + 1)) and len(recs) <= 9
+        assert all(a["score"] >= b["score"] for a, b in zip(recs, recs[1:]))
