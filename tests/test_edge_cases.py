@@ -363,3 +363,14 @@ def test_jdbc_reader_needs_bounds_with_a_partition_column(spark):
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:example://nowhere/db", "personal_ratings",
                   partition_column="user_id", num_partitions=4)
+
+
+def test_splits_partition_the_usable_corpus(spark, base):
+    from cinerank.sources.tables import Tables
+    t = Tables(spark, base)
+    training = R.training_set(t.user_ratings, t.personal_ratings).where("source = 'corpus'")
+    usable = R.usable_ratings(t.user_ratings)
+    assert training.count() == usable.count()
+    assert training.select("split").distinct().count() == 3
+    assert training.exceptAll(R.split_ratings(usable).withColumn("source", F.lit("corpus"))) \
+        .count() == 0
