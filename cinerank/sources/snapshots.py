@@ -14,9 +14,7 @@ Layout::
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType([
@@ -27,28 +25,47 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/_commits/*")
-    except AnalysisException:
-        return None
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def latest_version(spark: SparkSession, root: str, table: str | None = None) -> int:
-    """Highest committed version under ``root`` (containing ``table`` if given); 0 if none."""
-    commits = _commits(spark, root)
-    if commits is None:
-        return 0
-    if table is not None:
-        commits = commits.where(F.array_contains("tables", table))
-    row = commits.agg(F.max("version")).first()
-    return int(row[0]) if row and row[0] is not None else 0
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _versions_in(spark: SparkSession, folder: str, committed_only: bool = False) -> list[int]:
+    """Version numbers of the ``vNNNNNNNN`` folders directly inside ``folder`` (a listing)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if committed_only and not fs.exists(status.getPath().suffix("/_SUCCESS")):
+                continue
+            out.append(int(name[1:]))
+    return sorted(out)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Every committed version under ``root``, from a listing of the commit records."""
+    return _versions_in(spark, f"{root}/_commits", committed_only=True)
+
+
+def latest_version(spark: SparkSession, root: str, table: str | None = None) -> int:
+    """Highest committed version under ``root`` (containing ``table`` if given); 0 if none.
+
+    Only folder listings are read, so the cost does not grow with the data.
+    """
+    committed = committed_versions(spark, root)
+    if table is not None:
+        present = set(_versions_in(spark, f"{root}/{table}"))
+        committed = [v for v in committed if v in present]
+    return committed[-1] if committed else 0
 
 
 def version_path(root: str, table: str, version: int) -> str:
@@ -56,12 +73,16 @@ def version_path(root: str, table: str, version: int) -> str:
 
 
 def last_batch(spark: SparkSession, root: str) -> int:
-    """Highest stream batch id recorded by a commit under ``root``; -1 if none."""
-    commits = _commits(spark, root)
-    if commits is None:
+    """Stream batch id recorded by the newest commit under ``root``; -1 if none.
+
+    With one writer per root, batch ids only grow, so the newest commit holds the highest.
+    """
+    committed = committed_versions(spark, root)
+    if not committed:
         return -1
-    row = commits.agg(F.max("batch_id")).first()
-    return int(row[0]) if row and row[0] is not None else -1
+    record = spark.read.schema(_COMMIT_SCHEMA).json(
+        f"{root}/_commits/v{committed[-1]:08d}").first()
+    return int(record["batch_id"]) if record and record["batch_id"] is not None else -1
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str = "",
@@ -72,7 +93,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], note:
     next publish leaves it alone and takes a version number above it.
     """
     version = latest_version(spark, root) + 1
-    while any(_exists(spark, version_path(root, name, version)) for name in tables):
+    while (_exists(spark, f"{root}/_commits/v{version:08d}")
+           or any(_exists(spark, version_path(root, name, version)) for name in tables)):
         version += 1
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(version_path(root, name, version))

@@ -53,19 +53,23 @@ def apply_batch(spark: SparkSession, forms: DataFrame, out_root: str, batch_id:
         personal = snapshots.read_latest(spark, out_root, "personal_ratings")
         state = snapshots.read_latest(spark, out_root, "form_state")
 
-    winners = FM.latest_forms(FM.valid_forms(forms))
-    stored = state.select("user_id", _state_order().alias("_stored"))
-    newer = (winners.join(stored, "user_id", "left")
-             .where(F.col("_stored").isNull() | (_state_order() > F.col("_stored")))
-             .drop("_stored"))
-    next_personal = FM.replace_user_ratings(personal, newer)
-    next_state = (state.join(newer.select("user_id"), "user_id", "left_anti")
-                  .unionByName(newer.select(*STATE_COLUMNS)))
-    return snapshots.publish(spark, out_root, {
-        "personal_ratings": next_personal,
-        "form_state": next_state,
-        "rejected_forms": FM.rejected_forms(forms),
-    }, note="stream_rating_forms", batch_id=batch_id)
+    forms = forms.persist()
+    try:
+        winners = FM.latest_forms(FM.valid_forms(forms))
+        stored = state.select("user_id", _state_order().alias("_stored"))
+        newer = (winners.join(stored, "user_id", "left")
+                 .where(F.col("_stored").isNull() | (_state_order() > F.col("_stored")))
+                 .drop("_stored"))
+        next_personal = FM.replace_user_ratings(personal, newer)
+        next_state = (state.join(newer.select("user_id"), "user_id", "left_anti")
+                      .unionByName(newer.select(*STATE_COLUMNS)))
+        return snapshots.publish(spark, out_root, {
+            "personal_ratings": next_personal,
+            "form_state": next_state,
+            "rejected_forms": FM.rejected_forms(forms),
+        }, note="stream_rating_forms", batch_id=batch_id)
+    finally:
+        forms.unpersist()
 
 
 def start_rating_form_stream(spark: SparkSession, source_dir: str, initial: DataFrame,
