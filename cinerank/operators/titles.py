@@ -41,17 +41,26 @@ def parse_title_lines(lines: DataFrame) -> ParsedTitles:
     return ParsedTitles(titles, quarantine)
 
 
-def read_title_file(spark, path: str | list[str]) -> DataFrame:
-    """Read raw ``id::title::genres`` UTF-8 text files as (line_no, line) for parsing.
-
-    ``line_no`` is an orderable position: (file path, start of the file split, position inside
-    the split).  Spark packs splits into partitions by size, not by file order, so a bare row
-    id would not follow the lines; this key does, which is all "the later line wins" needs.
+def read_title_file(spark, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Read raw ``id::title::genres`` text files as (line_no, line) for parsing.
+
+    ``encoding`` names the files' character set (UTF-8 by default; for others the CSV reader
+    decodes whole lines, with a NUL separator that text files do not contain, and skips blank
+    lines rather than quarantining them).  ``line_no`` is
+    an orderable position: (file path, start of the file split, position inside the split).
+    Spark packs splits into partitions by size, not by file order, so a bare row id would not
+    follow the lines; this key does, which is all "the later line wins" needs.
     """
+    if encoding.replace("-", "").upper() == "UTF8":
+        raw = spark.read.text(path).withColumnRenamed("value", "line")
+    else:
+        raw = spark.read.csv(path, schema="line string", sep="\u0000", quote="", escape="",
+                             encoding=encoding, header=False, ignoreLeadingWhiteSpace=False,
+                             ignoreTrailingWhiteSpace=False)
     position = F.struct(F.col("_metadata.file_path").alias("file"),
                         F.col("_metadata.file_block_start").alias("block"),
                         F.monotonically_increasing_id().alias("row"))
-    return spark.read.text(path).select(position.alias("line_no"), F.col("value").alias("line"))
+    return raw.select(position.alias("line_no"), F.coalesce("line", F.lit("")).alias("line"))
 
 
 def unique_titles(parsed: DataFrame) -> DataFrame:

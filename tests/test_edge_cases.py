@@ -374,3 +374,14 @@ def test_splits_partition_the_usable_corpus(spark, base):
     assert training.select("split").distinct().count() == 3
     assert training.exceptAll(R.split_ratings(usable).withColumn("source", F.lit("corpus"))) \
         .count() == 0
+
+
+def test_title_file_in_another_encoding(spark):
+    folder = fresh(spark, "latin1").replace("file:", "")
+    import os
+    os.makedirs(folder)
+    with open(os.path.join(folder, "titles.dat"), "wb") as fh:
+        fh.write("7::Café Noël (1999)::Drama\n8::  Señor  ::Comedy\n".encode("latin-1"))
+    parsed = TL.parse_title_lines(TL.read_title_file(spark, folder, encoding="ISO-8859-1"))
+    got = {r["item_id"]: r["title"] for r in parsed.titles.collect()}
+    assert got == {7: "Café Noël (1999)", 8: "Señor"}
