@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import release_label, utc_date
-from cinerank.operators.paging import assign_ids, page_envelopes, paged
+from cinerank.operators.paging import assign_ids, one_page, page_envelopes, paged
 from cinerank.sources.tables import CATALOG_COLUMNS, LISTING_COLUMNS
 
 PAGE_COLUMNS = ["item_id", "title", "release_date", "director", "lead_actors", "picture"]
@@ -50,13 +50,15 @@ def item_details(listings: DataFrame, ids: DataFrame) -> DataFrame:
                     "l.director", "l.lead_actors", "l.description", "l.picture", "l.listing_id"))
 
 
-def page_items(catalog: DataFrame, size: int = 25) -> DataFrame:
-    """Every catalog row, without description, with one-based page and pos.
+def page_items(catalog: DataFrame, size: int = 25, page: int | None = None) -> DataFrame:
+    """Catalog rows without description, with one-based page and pos (every page, or one).
 
     Order: item_id, title, release_date, director, lead_actors, picture, nulls first.
     """
-    return paged(catalog.select(*PAGE_COLUMNS), _asc(PAGE_COLUMNS), size).select(
-        "page", "pos", *PAGE_COLUMNS)
+    rows = catalog.select(*PAGE_COLUMNS)
+    if page is not None:
+        return one_page(rows, _asc(PAGE_COLUMNS), page, size)
+    return paged(rows, _asc(PAGE_COLUMNS), size).select("page", "pos", *PAGE_COLUMNS)
 
 
 def catalog_page_json(catalog: DataFrame, size: int = 25) -> DataFrame:

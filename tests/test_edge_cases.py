@@ -385,3 +385,18 @@ def test_title_file_in_another_encoding(spark):
     parsed = TL.parse_title_lines(TL.read_title_file(spark, folder, encoding="ISO-8859-1"))
     got = {r["item_id"]: r["title"] for r in parsed.titles.collect()}
     assert got == {7: "Café Noël (1999)", 8: "Señor"}
+
+
+def test_one_page_equals_that_page_of_the_full_listing(spark, base):
+    from cinerank.sources.tables import Tables
+    accounts = Tables(spark, base).accounts
+    full = {(r["pos"], r["user_id"]) for r in AC.page_users(accounts).where("page = 3").collect()}
+    single = AC.page_users(accounts, page=3).collect()
+    assert {(r["pos"], r["user_id"]) for r in single} == full
+    assert {r["page"] for r in single} == {3}
+
+
+def test_literal_id_lists_select_and_delete(spark):
+    table = ratings_df(spark, [(1, 1, 1.0, 1), (2, 1, 1.0, 1), (3, 1, 1.0, 1)])
+    assert sorted(r["user_id"] for r in FM.rows_for_users(table, [1, 3]).collect()) == [1, 3]
+    assert [r["user_id"] for r in FM.delete_by_key(table, [1, 3, 99]).collect()] == [2]
