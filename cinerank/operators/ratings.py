@@ -33,18 +33,25 @@ def split_ratings(usable: DataFrame) -> DataFrame:
     return usable.withColumn("split", split_of("ts"))
 
 
+def add_personal_ratings(splits: DataFrame, personal: DataFrame) -> DataFrame:
+    """Union positive personal ratings into the split corpus, always as train rows.
+
+    Personal rows carry ``source = 'personal'`` and split ``train`` whatever their timestamp.
+    """
+    personal_rows = (positive_ratings(personal.select(*RATING_COLUMNS))
+                     .withColumn("split", F.lit("train"))
+                     .withColumn("source", F.lit("personal")))
+    return splits.unionByName(personal_rows)
+
+
 def training_set(corpus: DataFrame, personal: DataFrame) -> DataFrame:
     """Labelled rows: the split corpus plus positive personal ratings forced into train.
 
-    Corpus rows carry ``source = 'corpus'``; personal rows ``'personal'`` and split ``train``
-    whatever their timestamp.  Repeats are kept.
+    Corpus rows carry ``source = 'corpus'``; repeats are kept.
     """
     corpus_rows = (split_ratings(usable_ratings(corpus.select(*RATING_COLUMNS)))
                    .withColumn("source", F.lit("corpus")))
-    personal_rows = (positive_ratings(personal.select(*RATING_COLUMNS))
-                     .withColumn("split", F.lit("train"))
-                     .withColumn("source", F.lit("personal")))
-    return corpus_rows.unionByName(personal_rows)
+    return add_personal_ratings(corpus_rows, personal)
 
 
 def known_ratings(training: DataFrame) -> DataFrame:
