@@ -21,8 +21,9 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params == ["spark", "base"]:
+            params = list(inspect.signature(fn).parameters.values())
+            required = [p.name for p in params if p.default is inspect.Parameter.empty]
+            if fn.__module__ == module.__name__ and required == ["spark", "base"]:
                 found[name] = fn
     return found
 
