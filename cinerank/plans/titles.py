@@ -34,28 +34,28 @@ FROM rec_results r JOIN titles t ON r.item_id = t.item_id
 """
 
 
-def parsed_titles(spark: SparkSession, base: str) -> TL.ParsedTitles:
+def _parsed_titles(spark: SparkSession, base: str) -> TL.ParsedTitles:
     return TL.parse_title_lines(Tables(spark, base).title_lines)
 
 
 def title_lookup(spark: SparkSession, base: str) -> DataFrame:
     """(item_id, title, genres), one row per id, the later line winning."""
-    return TL.unique_titles(parsed_titles(spark, base).titles)
+    return TL.unique_titles(_parsed_titles(spark, base).titles)
 
 
 def parse_title_lines(spark: SparkSession, base: str) -> DataFrame:
     """Typed rows of every valid title line."""
-    return parsed_titles(spark, base).titles
+    return _parsed_titles(spark, base).titles
 
 
 def quarantined_title_lines(spark: SparkSession, base: str) -> DataFrame:
     """Raw lines of the title file that failed to parse, with their line numbers."""
-    return parsed_titles(spark, base).quarantine
+    return _parsed_titles(spark, base).quarantine
 
 
 def write_parsed_titles(spark: SparkSession, base: str, out_root: str) -> int:
     """Write parsed titles and the quarantine side by side; return the quarantined count."""
-    parsed = parsed_titles(spark, base)
+    parsed = _parsed_titles(spark, base)
     parsed.titles.write.mode("overwrite").parquet(f"{out_root}/titles")
     parsed.quarantine.write.mode("overwrite").parquet(f"{out_root}/quarantine")
     return spark.read.parquet(f"{out_root}/quarantine").count()
