@@ -239,3 +239,38 @@ def rating_activity_by_month(corpus: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_ratings"),
                  F.count_distinct("user_id").alias("n_raters"),
                  F.avg("rating").alias("mean_rating")))
+
+
+def top_rated_items(corpus: DataFrame, titles: DataFrame, min_ratings: int = 20,
+                    n: int = 100) -> DataFrame:
+    """The ``n`` best-rated items among those with at least ``min_ratings`` usable ratings.
+
+    Ranked by mean rating, ties to the lower item id.  Per-item sums combine map-side; the
+    ranking is a distributed top-n, and only its ``n`` rows are numbered.
+    """
+    per_item = (usable_ratings(corpus).groupBy("item_id")
+                .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+                .where(F.col("n_ratings") >= min_ratings))
+    order = [F.col("mean_rating").desc(), F.col("item_id").asc()]
+    top = per_item.orderBy(*order).limit(n)
+    lookup = titles.select(F.col("item_id").cast("bigint").alias("item_id"), "title")
+    from pyspark.sql import Window
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return (top.join(lookup, "item_id", "left")
+            .select(rank.alias("rank"), "item_id", "title", "n_ratings", "mean_rating"))
+
+
+def rater_activity_profile(corpus: DataFrame) -> DataFrame:
+    """Per corpus rater: rows, distinct items, first and last rating time (epoch seconds,
+    millisecond stamps normalised) and the share of numeric ratings that are off the half-star
+    scale -- a quick way to find bots and test accounts before training."""
+    r = F.col("rating")
+    lo, hi = HALF_STAR_SCALE
+    numeric = r.isNotNull() & ~F.isnan(r)
+    off = numeric & ~((r * 2 == F.floor(r * 2)) & (r >= lo) & (r <= hi))
+    seconds = epoch_seconds()
+    return (corpus.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_distinct("item_id").alias("n_items"),
+                 F.min(seconds).alias("first_ts"), F.max(seconds).alias("last_ts"),
+                 (F.count_if(off) / F.count_if(numeric)).alias("off_scale_share")))

@@ -262,3 +262,49 @@ FROM u GROUP BY 1
 def rating_activity_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Ratings, distinct raters and mean rating per UTC calendar month."""
     return R.rating_activity_by_month(Tables(spark, base).user_ratings)
+
+
+TOP_RATED_ITEMS_SQL = """
+WITH titles AS (
+  SELECT item_id, title FROM (
+    SELECT line_no, list_transform(string_split(line, '::'), lambda x: trim(x)) AS f
+    FROM title_lines) p,
+  LATERAL (SELECT CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END
+             AS item_id, f[2] AS title)
+  WHERE len(f) >= 2 AND item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY line_no DESC) = 1),
+s AS (
+  SELECT item_id, CAST(count(*) AS BIGINT) AS n_ratings, avg(rating) AS mean_rating
+  FROM user_ratings WHERE rating IS NOT NULL AND ts IS NOT NULL AND NOT isnan(rating)
+  GROUP BY item_id HAVING count(*) >= 20
+  ORDER BY mean_rating DESC, item_id LIMIT 100)
+SELECT CAST(row_number() OVER (ORDER BY s.mean_rating DESC, s.item_id) AS INTEGER) AS rank,
+       s.item_id, t.title, s.n_ratings, s.mean_rating
+FROM s LEFT JOIN titles t ON s.item_id = t.item_id
+"""
+
+
+def top_rated_items(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 best-rated items with at least 20 usable ratings, with titles."""
+    from cinerank.plans.titles import title_lookup
+    return R.top_rated_items(Tables(spark, base).user_ratings, title_lookup(spark, base))
+
+
+RATER_ACTIVITY_PROFILE_SQL = """
+WITH r AS (
+  SELECT user_id, item_id, rating,
+         CASE WHEN ts >= 1000000000000 THEN CAST(floor(ts / 1000) AS BIGINT) ELSE ts END AS s,
+         rating IS NOT NULL AND NOT isnan(rating) AS numeric
+  FROM user_ratings)
+SELECT user_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT item_id) AS BIGINT) AS n_items,
+       min(s) AS first_ts, max(s) AS last_ts,
+       CAST(count(*) FILTER (WHERE numeric AND NOT (rating * 2 = floor(rating * 2)
+                                                   AND rating BETWEEN 0.5 AND 5.0)) AS DOUBLE)
+         / CAST(count(*) FILTER (WHERE numeric) AS DOUBLE) AS off_scale_share
+FROM r GROUP BY user_id
+"""
+
+
+def rater_activity_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per corpus rater: rows, items, first and last rating time, share of off-scale ratings."""
+    return R.rater_activity_profile(Tables(spark, base).user_ratings)

@@ -64,6 +64,8 @@ CASES = [
     (forms.rejected_rating_forms, forms.REJECTED_RATING_FORMS_SQL),
     (corpus.item_rating_summary, corpus.ITEM_RATING_SUMMARY_SQL),
     (corpus.rating_activity_by_month, corpus.RATING_ACTIVITY_BY_MONTH_SQL),
+    (corpus.top_rated_items, corpus.TOP_RATED_ITEMS_SQL),
+    (corpus.rater_activity_profile, corpus.RATER_ACTIVITY_PROFILE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
