@@ -42,3 +42,17 @@ def test_scans_are_pruned_and_filtered(spark, base):
 def test_baseline_is_one_pass_over_the_corpus(spark, base):
     plan = _plan(corpus.baseline_rmse(spark, base))
     assert plan.count("user_ratings.parquet") == 1
+
+
+def test_scorer_plan_is_a_cogroup_without_pairs(spark):
+    from cinerank.operators.scoring import top_k_unseen
+    uf = spark.createDataFrame([(u, [1.0, 0.5]) for u in range(1, 40)],
+                               "id bigint, features array<double>")
+    itf = spark.createDataFrame([(i, [0.5, 1.0]) for i in range(1, 60)],
+                                "id bigint, features array<double>")
+    users = spark.createDataFrame([(u,) for u in range(1, 40)], "user_id bigint")
+    items = spark.createDataFrame([(i,) for i in range(1, 60)], "item_id bigint")
+    seen = spark.createDataFrame([(1, 2), (3, 4)], "user_id bigint, item_id bigint")
+    plan = _plan(top_k_unseen(uf, itf, users, items, seen, k=3, item_block_size=20))
+    assert "FlatMapCoGroupsInPandas" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
