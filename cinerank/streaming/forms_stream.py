@@ -8,8 +8,8 @@ Forms are read from a folder of Parquet files as a stream.  Each micro-batch:
 3. keeps only winners strictly later than the form that produced the user's stored set --
    rows that came from the initial table count as older than any form -- so a late or
    replayed form never overwrites a newer one;
-4. publishes the next ``personal_ratings`` version, the per-user form state and the batch's
-   quarantined forms together, tagged with the batch id.
+4. publishes the next ``personal_ratings`` version, the per-user form state and the
+   quarantine of every rejected form so far together, tagged with the batch id.
 
 A batch whose id is already committed is skipped, so a replay after a failure between the
 commit and the checkpoint changes nothing.  Progress lives in the streaming checkpoint, so a
@@ -49,9 +49,11 @@ def apply_batch(spark: SparkSession, forms: DataFrame, out_root: str, batch_id:
         personal = FM.with_submission_id(initial)
         state = spark.createDataFrame([], "user_id bigint, submitted_at timestamp, "
                                           "submission_id bigint")
+        rejected = None
     else:
         personal = snapshots.read_latest(spark, out_root, "personal_ratings")
         state = snapshots.read_latest(spark, out_root, "form_state")
+        rejected = snapshots.read_latest(spark, out_root, "rejected_forms")
 
     forms = forms.persist()
     try:
@@ -63,10 +65,13 @@ def apply_batch(spark: SparkSession, forms: DataFrame, out_root: str, batch_id:
         next_personal = FM.replace_user_ratings(personal, newer)
         next_state = (state.join(newer.select("user_id"), "user_id", "left_anti")
                       .unionByName(newer.select(*STATE_COLUMNS)))
+        new_rejects = FM.rejected_forms(forms)
+        if rejected is not None:
+            new_rejects = rejected.unionByName(new_rejects).dropDuplicates(["submission_id"])
         return snapshots.publish(spark, out_root, {
             "personal_ratings": next_personal,
             "form_state": next_state,
-            "rejected_forms": FM.rejected_forms(forms),
+            "rejected_forms": new_rejects,
         }, note="stream_rating_forms", batch_id=batch_id)
     finally:
         forms.unpersist()

@@ -79,4 +79,4 @@ def test_stream_equals_batch_across_restarts_and_replays(spark):
     assert apply_batch(spark, forms, out, 0, personal) is None
     assert snapshots.latest_version(spark, out) == version
     rejected = snapshots.read_latest(spark, out, "rejected_forms")
-    assert rejected.count() == 0 or rejected.first()["submission_id"] == 3
+    assert [r["submission_id"] for r in rejected.collect()] == [3]
