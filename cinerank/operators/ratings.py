@@ -273,3 +273,30 @@ def rater_activity_profile(corpus: DataFrame) -> DataFrame:
                  F.count_distinct("item_id").alias("n_items"),
                  F.min(seconds).alias("first_ts"), F.max(seconds).alias("last_ts"),
                  (F.count_if(off) / F.count_if(numeric)).alias("off_scale_share")))
+
+
+def genre_rating_summary(corpus: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per genre of the title lookup: titled items, their usable ratings, raters and mean.
+
+    Genres are the ``|``-separated names of each item's current title line (trimmed, empty
+    names dropped).  Ratings are first reduced to one row per item, so the join with the
+    genre list and the final grouping move per-item partials rather than rating rows; the
+    distinct-rater count is exact, from (genre, user) pairs combined map-side.
+    """
+    genres = (titles.select(F.col("item_id").cast("bigint").alias("item_id"),
+                            F.explode(F.split(F.coalesce("genres", F.lit("")), "[|]")).alias("g"))
+              .select("item_id", F.trim("g").alias("genre")).where(F.col("genre") != "")
+              .distinct())
+    usable = usable_ratings(corpus)
+    per_item = usable.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"),
+                                             F.sum("rating").alias("s"))
+    totals = (genres.join(per_item, "item_id", "left").groupBy("genre")
+              .agg(F.count(F.lit(1)).alias("n_items"),
+                   F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"),
+                   (F.sum("s") / F.sum("n")).alias("mean_rating")))
+    raters = (usable.select("item_id", "user_id").distinct().join(genres, "item_id")
+              .groupBy("genre").agg(F.count_distinct("user_id").alias("n_raters")))
+    return (totals.join(raters, "genre", "left")
+            .select("genre", "n_items", "n_ratings",
+                    F.coalesce("n_raters", F.lit(0)).cast("bigint").alias("n_raters"),
+                    "mean_rating"))

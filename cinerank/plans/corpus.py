@@ -308,3 +308,34 @@ FROM r GROUP BY user_id
 def rater_activity_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per corpus rater: rows, items, first and last rating time, share of off-scale ratings."""
     return R.rater_activity_profile(Tables(spark, base).user_ratings)
+
+
+GENRE_RATING_SUMMARY_SQL = """
+WITH titles AS (
+  SELECT item_id, genres FROM (
+    SELECT line_no, list_transform(string_split(line, '::'), lambda x: trim(x)) AS f
+    FROM title_lines) p,
+  LATERAL (SELECT CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END
+             AS item_id, f[3] AS genres)
+  WHERE len(f) >= 2 AND item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY line_no DESC) = 1),
+g AS (
+  SELECT DISTINCT CAST(item_id AS BIGINT) AS item_id, trim(x) AS genre
+  FROM titles, unnest(string_split(coalesce(genres, ''), '|')) AS t(x)
+  WHERE trim(x) <> ''),
+u AS (SELECT * FROM user_ratings WHERE rating IS NOT NULL AND ts IS NOT NULL AND NOT isnan(rating)),
+per_item AS (SELECT item_id, count(*) AS n, sum(rating) AS s FROM u GROUP BY item_id)
+SELECT g.genre, CAST(count(*) AS BIGINT) AS n_items,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS n_ratings,
+       CAST((SELECT count(DISTINCT u.user_id) FROM u JOIN g g2 ON u.item_id = g2.item_id
+             WHERE g2.genre = g.genre) AS BIGINT) AS n_raters,
+       sum(p.s) / sum(p.n) AS mean_rating
+FROM g LEFT JOIN per_item p ON g.item_id = p.item_id
+GROUP BY g.genre
+"""
+
+
+def genre_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per genre: titled items, usable ratings, distinct raters and mean rating."""
+    from cinerank.plans.titles import title_lookup
+    return R.genre_rating_summary(Tables(spark, base).user_ratings, title_lookup(spark, base))

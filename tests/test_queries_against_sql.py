@@ -66,6 +66,7 @@ CASES = [
     (corpus.rating_activity_by_month, corpus.RATING_ACTIVITY_BY_MONTH_SQL),
     (corpus.top_rated_items, corpus.TOP_RATED_ITEMS_SQL),
     (corpus.rater_activity_profile, corpus.RATER_ACTIVITY_PROFILE_SQL),
+    (corpus.genre_rating_summary, corpus.GENRE_RATING_SUMMARY_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
