@@ -85,3 +85,8 @@ def dot(a, b) -> Column:
     """Dot product of two equal-length numeric arrays."""
     return F.aggregate(F.zip_with(_c(a), _c(b), lambda x, y: x * y), F.lit(0.0).cast("double"),
                        lambda acc, v: acc + v)
+
+
+def trimmed(text: Column) -> Column:
+    """The text without ASCII white space (tabs and line ends included) at either end."""
+    return F.trim(text, F.lit(" \t\n\x0b\f\r"))

@@ -7,13 +7,13 @@ The two are written separately, so they can disagree; edits are applied to both
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import release_label, utc_date
+from cinerank.functions.columns import release_label
 from cinerank.operators.paging import assign_ids, one_page, page_envelopes, paged
 from cinerank.sources.tables import CATALOG_COLUMNS, LISTING_COLUMNS
 
@@ -28,8 +28,8 @@ def _asc(cols: list[str]) -> list[Column]:
 def recent_listings(listings: DataFrame, as_of: date | str, days: int = 7) -> DataFrame:
     """Listings whose UTC creation date is after ``as_of - days``; later dates, even after
     ``as_of`` (clock skew), pass too."""
-    bound = F.date_sub(F.lit(str(as_of)).cast("date"), days)
-    return listings.where(utc_date("created_at") > bound)
+    first = date.fromisoformat(str(as_of)) - timedelta(days=days - 1)
+    return listings.where(F.col("created_at") >= F.lit(datetime(first.year, first.month, first.day, tzinfo=timezone.utc)))
 
 
 def newest_listings(listings: DataFrame, as_of: date | str, days: int = 7, n: int = 5) -> DataFrame:

@@ -96,21 +96,22 @@ def global_mean(training: DataFrame) -> DataFrame:
 def baseline_rmse(training: DataFrame) -> DataFrame:
     """Error of always predicting the mean known rating, over every test row.
 
-    One pass: the known mean and the test sums come out of the same aggregate, and
-    sum((r - m)^2) is expanded as sum(r^2) - 2 m sum(r) + n m^2.  Ratings are small numbers, so
-    the expansion loses nothing measurable even over a very large corpus.
+    One pass: the squared error around the known mean is the test ratings' variance plus the
+    squared distance of the two means, and all come out of the same aggregate.
     """
     split, r = F.col("split"), F.col("rating")
     known, test = split != "test", split == "test"
     sums = training.agg(
         F.avg(F.when(known, r)).alias("mean_rating"),
-        F.sum(F.when(test, r)).alias("s1"),
-        F.sum(F.when(test, r * r)).alias("s2"),
+        F.avg(F.when(test, r)).alias("test_mean"),
+        F.var_pop(F.when(test, r)).alias("spread"),
         F.count_if(test).alias("n_test"))
     m, n = F.col("mean_rating"), F.col("n_test")
-    mse = (F.col("s2") - 2 * m * F.col("s1") + n * m * m) / n
+    away = F.col("test_mean") - m
+    away = F.when(F.abs(away) > 1e-12, away).otherwise(0.0)  # of averaging equal ratings
+    mse = F.when(F.col("spread") > 1e-24, F.col("spread")).otherwise(0.0) + away * away
     return sums.select("mean_rating",
-                       F.when(n > 0, F.sqrt(F.greatest(mse, F.lit(0.0)))).alias("baseline_rmse"),
+                       F.when((n > 0) & m.isNotNull(), F.sqrt(mse)).alias("baseline_rmse"),
                        "n_test")
 
 
@@ -272,7 +273,7 @@ def rater_activity_profile(corpus: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct("item_id").alias("n_items"),
                  F.min(seconds).alias("first_ts"), F.max(seconds).alias("last_ts"),
-                 (F.count_if(off) / F.count_if(numeric)).alias("off_scale_share")))
+                 F.try_divide(F.count_if(off), F.count_if(numeric)).alias("off_scale_share")))
 
 
 def genre_rating_summary(corpus: DataFrame, titles: DataFrame) -> DataFrame:
@@ -294,7 +295,7 @@ def genre_rating_summary(corpus: DataFrame, titles: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n_items"),
                    F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"),
                    (F.sum("s") / F.sum("n")).alias("mean_rating")))
-    raters = (usable.select("item_id", "user_id").distinct().join(genres, "item_id")
+    raters = (usable.select("item_id", "user_id").join(genres, "item_id")
               .groupBy("genre").agg(F.count_distinct("user_id").alias("n_raters")))
     return (totals.join(raters, "genre", "left")
             .select("genre", "n_items", "n_ratings",

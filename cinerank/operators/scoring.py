@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import dot
 from cinerank.operators.ratings import baseline_rmse
+from cinerank.session import reliable_checkpoint
 
 RANKED_SCHEMA = "user_id long, rank int, item_id long, score double"
 MIN_BLOCK_USERS = 64
@@ -68,7 +69,7 @@ def top_k(scored: DataFrame, k: int = 9, score: str = "prediction") -> DataFrame
 
 def is_scored(prediction: str = "prediction"):
     p = F.col(prediction)
-    return p.isNotNull() & ~F.isnan(p)
+    return p.isNotNull() & ~F.isnan(p) & (F.abs(p) < float("inf"))
 
 
 def rmse(scored: DataFrame, prediction: str = "prediction", label: str = "rating") -> DataFrame:
@@ -107,7 +108,7 @@ def _block_count(n: int, block_size: int, at_least: int = 1) -> int:
     return max(at_least, math.ceil(n / block_size)) if n else 1
 
 
-def _top_k_block(k: int, chunk: int):
+def _top_k_block(k: int, chunk: int, single: bool):
     """Per (user block, item block): score every user against every item, keep the best k.
 
     The user side carries two kinds of rows: factor rows (``features`` set) and exclusion rows
@@ -163,9 +164,11 @@ def _top_k_block(k: int, chunk: int):
         user_ids = factors["user_id"].to_numpy(dtype=np.int64)
         user_mat = np.stack(factors["features"].to_numpy()).astype(np.float64)
 
-        banned = users.loc[~has_vector, ["user_id", "excluded"]].explode("excluded").dropna()
-        ex_row = pd.Index(user_ids).get_indexer(banned["user_id"].to_numpy(dtype=np.int64))
-        ex_col = pd.Index(item_ids).get_indexer(banned["excluded"].to_numpy(dtype=np.int64))
+        banned = users[~has_vector]
+        sets = [np.asarray(x, dtype=np.int64) for x in banned["excluded"]]
+        ex_row = np.repeat(pd.Index(user_ids).get_indexer(banned["user_id"].to_numpy(dtype=np.int64)),
+                           [len(x) for x in sets])
+        ex_col = pd.Index(item_ids).get_indexer(np.concatenate([np.zeros(0, np.int64), *sets]))
         keep = (ex_row >= 0) & (ex_col >= 0)
         ex_row, ex_col = ex_row[keep], ex_col[keep]
         by_row = np.argsort(ex_row, kind="stable")
@@ -175,6 +178,8 @@ def _top_k_block(k: int, chunk: int):
         for start in range(0, len(user_ids), chunk):
             stop = min(start + chunk, len(user_ids))
             scores = user_mat[start:stop] @ item_mat.T
+            if single:
+                scores = scores.astype(np.float32).astype(np.float64)
             lo, hi = np.searchsorted(ex_row, [start, stop])
             scores[ex_row[lo:hi] - start, ex_col[lo:hi]] = -np.inf
             scores[np.isnan(scores)] = -np.inf
@@ -191,7 +196,8 @@ def _top_k_block(k: int, chunk: int):
 def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: DataFrame,
                  candidates: DataFrame, exclusions: DataFrame | None, k: int = 9,
                  user_block_size: int = 65536, item_block_size: int = 32768,
-                 chunk: int = 512) -> DataFrame:
+                 chunk: int = 512, single_precision: bool = False,
+                 exclusion_block_size: int = 1 << 24) -> DataFrame:
     """Each target's ``k`` best candidate items it has not been excluded from, exactly.
 
     ``targets`` (user_id) are scored against ``candidates`` (item_id) that have a vector; pairs
@@ -199,6 +205,9 @@ def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: Data
     ``(user_id, rank, item_id, score)`` with rank 1..n, score not increasing, ties broken by
     the lower item id.  Users or items without a vector give no rows.
 
+    ``single_precision`` rounds scores to 32-bit floats before they are ranked, for results that
+    are stored that way: equal stored scores then are in item order.
+
     Block sizes bound task memory (one block of item vectors plus one chunk-by-block score
     matrix) and set the copying cost: every item vector goes to each user block and every user
     vector to each item block, so user blocks are made large -- user vectors are only streamed
@@ -215,12 +224,15 @@ def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: Data
     items = (item_factors.select(F.col("id").cast("bigint").alias("item_id"), "features")
              .join(candidates.select(F.col("item_id").cast("bigint")).distinct(), "item_id",
                    "left_semi"))
+    users, items = reliable_checkpoint(users), reliable_checkpoint(items)
     n_items = items.count()
     n_users = users.count()
     # enough user blocks to keep every core busy, but never blocks of a handful of users
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_users / MIN_BLOCK_USERS))
     n_ib = _block_count(n_items, item_block_size)
-    n_ub = _block_count(n_users, user_block_size, at_least=max(1, busy))
+    # long histories split user blocks further
+    n_excluded = exclusions.count() if exclusions is not None else 0
+    n_ub = _block_count(n_users, user_block_size, at_least=max(1, busy, math.ceil(n_excluded / exclusion_block_size)))
     ub = F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int")
     ib = F.pmod(F.xxhash64("item_id"), F.lit(n_ib)).cast("int")
 
@@ -244,7 +256,7 @@ def top_k_unseen(user_factors: DataFrame, item_factors: DataFrame, targets: Data
 
     best_per_block = (user_rows.groupBy("ub", "ib")
                       .cogroup(item_rows.groupBy("ub", "ib"))
-                      .applyInPandas(_top_k_block(k, chunk), RANKED_SCHEMA))
+                      .applyInPandas(_top_k_block(k, chunk, single_precision), RANKED_SCHEMA))
     if n_ib == 1:
         return best_per_block.select("user_id", "rank", "item_id", "score")
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.functions.columns import trimmed
+
 FIELD_SEPARATOR = "::"
 
 
@@ -21,7 +23,7 @@ class ParsedTitles(NamedTuple):
 
 
 def _fields(line: str = "line"):
-    return F.transform(F.split(F.col(line), FIELD_SEPARATOR, -1), lambda x: F.trim(x))
+    return F.transform(F.split(F.col(line), FIELD_SEPARATOR, -1), trimmed)
 
 
 def parse_title_lines(lines: DataFrame) -> ParsedTitles:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import ratings as R
 from cinerank.operators import recommend as RC
-from cinerank.operators.model import factor_tables, fit_als, grid_search, predict
+from cinerank.operators.model import DEFAULT_BLOCKS, factor_tables, fit_als, grid_search, predict
 from cinerank.operators.scoring import evaluation_summary, top_k_unseen
 from cinerank.plans.titles import TITLE_LOOKUP_CTE, title_lookup
 from cinerank.sources import snapshots
@@ -60,12 +60,12 @@ def recommend_excluding_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommend_job(spark: SparkSession, base: str, out_root: str, exclude: str = "personal",
-                  targets: DataFrame | list[int] | None = None) -> int:
+                  targets: DataFrame | list[int] | None = None, blocks: int = DEFAULT_BLOCKS) -> int:
     """Run the whole job and publish the next stored results together with its trial metrics,
     the chosen model's test evaluation and the targets it skipped.  Returns the version."""
     t = Tables(spark, base)
     rec = RC.recommend(t.user_ratings, t.personal_ratings, title_lookup(spark, base),
-                       t.rec_results, targets=targets, exclude=exclude)
+                       t.rec_results, targets=targets, exclude=exclude, blocks=blocks)
     return snapshots.publish(spark, out_root, {"rec_results": rec.results, "trials": rec.trials,
                                                "evaluation": rec.evaluation,
                                                "skipped_targets": rec.skipped},
@@ -112,5 +112,5 @@ def recommend_all_raters(spark: SparkSession, base: str, k: int = 9) -> DataFram
     raters = t.user_ratings.select("user_id").distinct()
     titles = title_lookup(spark, base)
     ranked = top_k_unseen(model.userFactors, model.itemFactors, raters, titles.select("item_id"),
-                          t.user_ratings.select("user_id", "item_id"), k)
+                          t.user_ratings.select("user_id", "item_id"), k, single_precision=True)
     return RC.titled(ranked.withColumn("score", F.col("score").cast("float")), titles)

@@ -21,7 +21,6 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -31,9 +30,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+def _folders(spark: SparkSession, root: str) -> list[str]:
+    fs, p = _fs(spark, root)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
 
 
 def _versions_in(spark: SparkSession, folder: str, committed_only: bool = False) -> list[int]:
@@ -72,33 +71,18 @@ def version_path(root: str, table: str, version: int) -> str:
     return f"{root}/{table}/v{version:08d}"
 
 
-def last_batch(spark: SparkSession, root: str) -> int:
-    """Stream batch id recorded by the newest commit under ``root``; -1 if none.
-
-    With one writer per root, batch ids only grow, so the newest commit holds the highest.
-    """
-    committed = committed_versions(spark, root)
-    if not committed:
-        return -1
-    record = spark.read.schema(_COMMIT_SCHEMA).json(
-        f"{root}/_commits/v{committed[-1]:08d}").first()
-    return int(record["batch_id"]) if record and record["batch_id"] is not None else -1
-
-
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str = "",
-            batch_id: int | None = None) -> int:
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str = "") -> int:
     """Write every table as the next version and commit them together; return the version.
 
     A version folder left behind by a writer that failed before its commit is never read; the
-    next publish leaves it alone and takes a version number above it.
+    next publish, whichever tables it writes, takes a version number above every folder under
+    the root, so no later commit can seem to cover it.
     """
-    version = latest_version(spark, root) + 1
-    while (_exists(spark, f"{root}/_commits/v{version:08d}")
-           or any(_exists(spark, version_path(root, name, version)) for name in tables)):
-        version += 1
+    version = max((v for name in _folders(spark, root) for v in _versions_in(spark, f"{root}/{name}")),
+                  default=0) + 1
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(version_path(root, name, version))
-    record = spark.createDataFrame([(version, sorted(tables), note, batch_id)], _COMMIT_SCHEMA)
+    record = spark.createDataFrame([(version, sorted(tables), note)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/v{version:08d}")
     return version
 
@@ -109,3 +93,10 @@ def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame:
     if version == 0:
         raise FileNotFoundError(f"no committed version of {table} under {root}")
     return spark.read.parquet(version_path(root, table, version))
+
+
+def read_all(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of every committed version of ``table`` together; empty if there is none."""
+    committed = set(committed_versions(spark, root))
+    paths = [version_path(root, table, v) for v in _versions_in(spark, f"{root}/{table}") if v in committed]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

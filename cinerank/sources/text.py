@@ -9,13 +9,12 @@ shifted or empty field.
 from __future__ import annotations
 
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.functions.columns import number_text
+from cinerank.functions.columns import number_text, trimmed
 from cinerank.sources.tables import RATINGS
 
 SEP = "::"
@@ -24,11 +23,16 @@ SEP = "::"
 def read_rating_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read headerless ``user::item::rating::ts`` files with a fixed schema.
 
-    No quoting is recognised, and any malformed number fails the whole read (FAILFAST)
-    instead of yielding rows.
+    No quoting is recognised, and any malformed number fails the whole read instead of yielding
+    rows, whichever columns are asked for.
     """
-    return spark.read.csv(path, schema=RATINGS, sep=SEP, quote="", header=False, mode="FAILFAST",
-                          nanValue="NaN", enforceSchema=True)
+    schema = T.StructType([*RATINGS.fields, T.StructField("_malformed", T.StringType())])
+    rows = spark.read.csv(path, schema=schema, sep=SEP, quote="", header=False, mode="PERMISSIVE",
+                          nanValue="NaN", enforceSchema=True, columnNameOfCorruptRecord="_malformed")
+    # the message names all columns, so none is left out of the parsing that finds the fault
+    fault = F.concat_ws(" ", F.lit("malformed rating line:"), "_malformed", F.lit("read as"),
+                        *[F.col(f.name).cast("string") for f in RATINGS.fields])
+    return rows.where(F.when(F.col("_malformed").isNull(), True).otherwise(F.raise_error(fault).cast("boolean"))).drop("_malformed")
 
 
 class Lines(NamedTuple):
@@ -72,22 +76,10 @@ def parse_recommendation_lines(lines: DataFrame, col: str = "line") -> DataFrame
     The line is split into at most four fields, so a title may itself contain ``::``.
     """
     f = F.split(F.col(col), SEP, 4)
-    return lines.select(F.trim(f[0]).cast("bigint").alias("user_id"),
-                        F.trim(f[1]).cast("bigint").alias("item_id"),
-                        F.trim(f[2]).cast("float").alias("score"),
-                        F.trim(f[3]).alias("title"))
-
-
-def _loaded_names(spark: SparkSession, dest: str) -> set[str]:
-    """File names already landed: the ``file_name=`` partition folders of ``dest``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(dest)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return set()
-    prefix = "file_name="
-    return {unquote(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+    return lines.select(trimmed(f[0]).cast("bigint").alias("user_id"),
+                        trimmed(f[1]).cast("bigint").alias("item_id"),
+                        trimmed(f[2]).cast("float").alias("score"),
+                        trimmed(f[3]).alias("title"))
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -107,17 +99,24 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 def ingest_folder(spark: SparkSession, src: str, dest: str) -> int:
     """Append the ratings of files in ``src`` not loaded before to the Parquet table ``dest``.
 
-    Each row records its ``file_name``, and the table is partitioned by it, so finding the
-    names already loaded is a listing of partition folders rather than a scan of the table.  A
-    file name is loaded once; a second run over an unchanged folder adds nothing.  Subfolders
-    are not read, and source files are never modified, moved or removed.  Only file names pass
-    through the driver.  Returns the number of files loaded by this run.
+    Each row records its ``file_name``, and the names already loaded are those the table holds,
+    so a write that failed half-way leaves its files to be loaded by the next run.  A file
+    without ratings is looked at again each time and adds nothing.  A file name is loaded once; a
+    second run over an unchanged folder adds nothing.  Subfolders are not read, and source files
+    are never modified, moved or removed.  Only file names pass through the driver.  Returns the
+    number of files loaded by this run.
     """
-    loaded = _loaded_names(spark, dest)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dest)
+    loaded = set()
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{dest}/_SUCCESS")):
+        names = spark.read.parquet(dest).select("file_name").distinct()
+        loaded = {row["file_name"] for row in names.toLocalIterator()}
     new = [p for p in list_files(spark, src) if p.rsplit("/", 1)[-1] not in loaded]
     if not new:
         return 0
-    rows = read_rating_text(spark, new).select(
-        "*", F.col("_metadata.file_name").alias("file_name"))
-    rows.write.mode("append").partitionBy("file_name").parquet(dest)
+    # Spark reports names as in a URL; a plus sign stands for itself there
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    rows = read_rating_text(spark, new).select("*", name.alias("file_name"))
+    rows.write.mode("append").parquet(dest)
     return len(new)

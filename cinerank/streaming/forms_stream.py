@@ -1,80 +1,30 @@
 """Structured Streaming job that keeps personal ratings current as rating forms arrive.
 
-Forms are read from a folder of Parquet files as a stream.  Each micro-batch:
-
-1. drops repeated deliveries (one row per submission id) and sets aside forms whose arrays
-   differ in length;
-2. finds each user's latest valid form in the batch by ``(submitted_at, submission_id)``;
-3. keeps only winners strictly later than the form that produced the user's stored set --
-   rows that came from the initial table count as older than any form -- so a late or
-   replayed form never overwrites a newer one;
-4. publishes the next ``personal_ratings`` version, the per-user form state and the
-   quarantine of every rejected form so far together, tagged with the batch id.
-
-A batch whose id is already committed is skipped, so a replay after a failure between the
-commit and the checkpoint changes nothing.  Progress lives in the streaming checkpoint, so a
-restart resumes where it stopped.  The final table equals the batch job over all forms,
-whatever the batch boundaries, replays or restart points.
+Forms are read from a folder of Parquet files as a stream.  Each micro-batch publishes just its
+own forms, so its cost follows the batch and not the tables.  Readers resolve each user's
+latest form over all published ones with the code of the batch job: repeated deliveries count
+once, late forms never replace newer ones, and forms whose arrays differ in length are set aside.
+
+A batch that is published twice - after a failure before the checkpoint, or because the stream
+starts again with a new checkpoint folder - changes nothing.  So the ratings equal the batch job
+over all forms, whatever the batch boundaries, replays or restart points.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.operators import forms as FM
 from cinerank.sources import snapshots
 from cinerank.sources.tables import SCHEMAS
 
-STATE_COLUMNS = ["user_id", "submitted_at", "submission_id"]
+FORMS = "received_forms"
 
 
-def _state_order(prefix: str = ""):
-    return F.struct(F.col(f"{prefix}submitted_at"), F.col(f"{prefix}submission_id"))
-
-
-def apply_batch(spark: SparkSession, forms: DataFrame, out_root: str, batch_id: int,
-                initial: DataFrame | None = None) -> int | None:
-    """Apply one batch of forms to the newest published tables; return the new version.
-
-    ``initial`` supplies personal ratings when nothing has been published yet.  Returns None
-    when the batch was already applied.
-    """
-    if batch_id <= snapshots.last_batch(spark, out_root):
-        return None
-    if snapshots.latest_version(spark, out_root, "personal_ratings") == 0:
-        if initial is None:
-            raise ValueError("no published personal ratings and no initial table")
-        personal = FM.with_submission_id(initial)
-        state = spark.createDataFrame([], "user_id bigint, submitted_at timestamp, "
-                                          "submission_id bigint")
-        rejected = None
-    else:
-        personal = snapshots.read_latest(spark, out_root, "personal_ratings")
-        state = snapshots.read_latest(spark, out_root, "form_state")
-        rejected = snapshots.read_latest(spark, out_root, "rejected_forms")
-
-    forms = forms.persist()
-    try:
-        winners = FM.latest_forms(FM.valid_forms(forms))
-        stored = state.select("user_id", _state_order().alias("_stored"))
-        newer = (winners.join(stored, "user_id", "left")
-                 .where(F.col("_stored").isNull() | (_state_order() > F.col("_stored")))
-                 .drop("_stored"))
-        next_personal = FM.replace_user_ratings(personal, newer)
-        next_state = (state.join(newer.select("user_id"), "user_id", "left_anti")
-                      .unionByName(newer.select(*STATE_COLUMNS)))
-        new_rejects = FM.rejected_forms(forms)
-        if rejected is not None:
-            new_rejects = rejected.unionByName(new_rejects).dropDuplicates(["submission_id"])
-        return snapshots.publish(spark, out_root, {
-            "personal_ratings": next_personal,
-            "form_state": next_state,
-            "rejected_forms": new_rejects,
-        }, note="stream_rating_forms", batch_id=batch_id)
-    finally:
-        forms.unpersist()
+def apply_batch(forms: DataFrame, out_root: str) -> int:
+    """Publish one batch of forms; returns the version."""
+    return snapshots.publish(forms.sparkSession, out_root, {FORMS: forms}, note="rating forms")
 
 
 def start_rating_form_stream(spark: SparkSession, source_dir: str, initial: DataFrame,
@@ -92,8 +42,11 @@ def start_rating_form_stream(spark: SparkSession, source_dir: str, initial: Data
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
 
+    if snapshots.latest_version(spark, out_root, "personal_ratings") == 0:
+        snapshots.publish(spark, out_root, {"personal_ratings": initial}, note="before any form")
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, batch, out_root, batch_id, initial)
+        apply_batch(batch, out_root)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -103,6 +56,17 @@ def start_rating_form_stream(spark: SparkSession, source_dir: str, initial: Data
     return writer.start()
 
 
+def received_forms(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every form that the stream has taken in."""
+    return snapshots.read_all(spark, out_root, FORMS, SCHEMAS["rating_forms"])
+
+
 def current_ratings(spark: SparkSession, out_root: str) -> DataFrame:
-    """The newest published personal ratings."""
-    return snapshots.read_latest(spark, out_root, "personal_ratings")
+    """Personal ratings after all forms so far."""
+    personal = snapshots.read_latest(spark, out_root, "personal_ratings")
+    return FM.apply_rating_forms(personal, received_forms(spark, out_root))
+
+
+def rejected_forms(spark: SparkSession, out_root: str) -> DataFrame:
+    """Forms so far whose item and score arrays differ in length."""
+    return FM.rejected_forms(received_forms(spark, out_root))

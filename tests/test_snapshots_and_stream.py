@@ -13,7 +13,8 @@ from cinerank.operators import forms as FM
 from cinerank.session import shared_dir
 from cinerank.sources import snapshots
 from cinerank.sources.tables import RATINGS, SCHEMAS
-from cinerank.streaming.forms_stream import apply_batch, current_ratings, start_rating_form_stream
+from cinerank.streaming.forms_stream import (apply_batch, current_ratings, rejected_forms,
+                                             start_rating_form_stream)
 
 UTC = dt.timezone.utc
 
@@ -74,9 +75,34 @@ def test_stream_equals_batch_across_restarts_and_replays(spark):
     start_rating_form_stream(spark, landing, personal, out, ckpt,
                              max_files_per_trigger=2).awaitTermination()
     assert _sorted(current_ratings(spark, out)) == want
-    # replaying an already committed batch id changes nothing
-    version = snapshots.latest_version(spark, out)
-    assert apply_batch(spark, forms, out, 0, personal) is None
-    assert snapshots.latest_version(spark, out) == version
-    rejected = snapshots.read_latest(spark, out, "rejected_forms")
-    assert [r["submission_id"] for r in rejected.collect()] == [3]
+    # replaying a batch changes nothing
+    apply_batch(forms, out)
+    assert _sorted(current_ratings(spark, out)) == want
+    assert [r["submission_id"] for r in rejected_forms(spark, out).collect()] == [3]
+
+
+def test_new_checkpoint_folder_loses_no_form(spark):
+    personal = spark.createDataFrame([(1, 9, 3.0, 1)], RATINGS)
+    root = _root(spark, "restart")
+    landing, out = f"{root}/landing", f"{root}/out"
+    for i, form in enumerate([(1, 5, [1], [4.0], _t(1), _t(1)), (2, 6, [2], [3.0], _t(2), _t(2))]):
+        spark.createDataFrame([form], SCHEMAS["rating_forms"]).write.mode("append").parquet(landing)
+        start_rating_form_stream(spark, landing, personal, out, f"{root}/checkpoint{i}").awaitTermination()
+    assert {r["user_id"] for r in current_ratings(spark, out).collect()} == {1, 5, 6}
+
+
+def test_a_batch_writes_its_own_forms_only(spark):
+    root = _root(spark, "small")
+    many = [(i, i, [1], [4.0], _t(1), _t(1)) for i in range(50)]
+    apply_batch(spark.createDataFrame(many, SCHEMAS["rating_forms"]), root)
+    version = apply_batch(spark.createDataFrame([(99, 5, [1], [4.0], _t(2), _t(2))], SCHEMAS["rating_forms"]), root)
+    assert spark.read.parquet(snapshots.version_path(root, "received_forms", version)).count() == 1
+
+
+def test_uncommitted_table_stays_hidden_when_another_is_published(spark):
+    root = _root(spark, "hidden")
+    good, bad = spark.createDataFrame([(1,)], "x int"), spark.createDataFrame([(2,)], "x int")
+    snapshots.publish(spark, root, {"a": good, "b": good})
+    bad.write.parquet(snapshots.version_path(root, "a", 2))  # as a failed writer leaves it
+    snapshots.publish(spark, root, {"b": good})
+    assert [r["x"] for r in snapshots.read_latest(spark, root, "a").collect()] == [1]
