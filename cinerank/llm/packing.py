@@ -27,6 +27,8 @@ from cinerank.session import reliable_checkpoint
 
 CAPACITY = 4096
 END_TOKEN = 1
+SHARES = (1.0, 0.9, 0.6, 0.3, 0.0)  # of the fractional plan that rounding tries to keep
+FULL = 0.999  # of the capacity, for a combination of the linear program to be used
 VOCABULARY = "word_bpe_49k.json"
 _CACHE_WORDS = 1_000_000
 # str.split() also cuts at these four, which the tokenizer keeps
@@ -132,7 +134,7 @@ def solve_configurations(counts: np.ndarray, capacity: int, step: float = 0.25,
     """A fractional cover of ``counts[length]`` pieces by combinations of lengths.
 
     Returns how often to use each combination (a tuple of lengths, largest first).  Every round
-    prices all rooms once and uses each length's best combination that is within a tenth of the
+    prices all rooms once and uses each length's best combination that is within 2 % of the
     best of all; prices fall with the part of the demand that is covered.
     """
     use: Counter = Counter()
@@ -147,7 +149,7 @@ def solve_configurations(counts: np.ndarray, capacity: int, step: float = 0.25,
         price[open_] = open_ / capacity * np.exp(-step * covered[open_])
         best, take = _best_fills(price, capacity)
         value = price[open_] + best[capacity - open_]
-        for length in open_[value >= 0.9 * value.max()]:
+        for length in open_[value >= 0.98 * value.max()]:
             if covered[length] >= 1:
                 continue
             combination, room = [int(length)], capacity - int(length)
@@ -165,15 +167,27 @@ def solve_configurations(counts: np.ndarray, capacity: int, step: float = 0.25,
 
 
 def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY) -> Counter:
-    """How many sequences to fill with each combination of lengths, using every piece once."""
+    """How many sequences to fill with each combination of lengths, using every piece once.
+
+    The fractional plan is rounded down from several shares of itself, with a best fit for the
+    rest, and the rounding with the fewest sequences counts.  Small corpora, whose fractions are
+    mostly below one, take little of the plan; large ones nearly all.
+    """
+    use = solve_configurations(np.where(np.arange(len(counts)) < capacity, counts, 0), capacity)
+    return min((_rounded(use, share, counts, capacity) for share in SHARES), key=lambda plan: sum(plan.values()))
+
+
+def _rounded(use: Counter, share: float, counts: np.ndarray, capacity: int) -> Counter:
     left = counts.astype(np.int64).copy()
     plan: Counter = Counter()
     if left[capacity]:
         plan[(capacity,)] = int(left[capacity])
         left[capacity] = 0
-    for combination, amount in sorted(solve_configurations(left, capacity).items(), key=lambda x: (-x[1], x[0])):
+    for combination, amount in sorted(use.items(), key=lambda x: (-x[1], x[0])):
+        if sum(combination) < FULL * capacity:
+            continue  # demand left at the end of the program; the best fit below wastes less
         times = Counter(combination)
-        n = min(int(np.floor(amount)), *(int(left[s]) // k for s, k in times.items()))
+        n = min(int(share * amount), *(int(left[s]) // k for s, k in times.items()))
         if n > 0:
             plan[combination] += n
             for s, k in times.items():
