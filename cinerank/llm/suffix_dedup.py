@@ -21,17 +21,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm.keyfilter import BITS, bitmap_bytes, key_bitmap, members, split_by_ids
+from cinerank.llm.keyfilter import bitmap_bytes, key_bitmap, members, split_by_ids
 from cinerank.llm.words import RunHashes, slices
 from cinerank.session import reliable_checkpoint
 
 LENGTH = 50
 ANCHOR = 20
+_BITS = 1 << 28  # of the bitmap of repeated anchors
 _CHUNK = 1 << 20  # bytes that are suffix-sorted at once, if no single anchor needs more
 
 
-def sort_suffixes(text: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Suffix array of texts that each end at a ``stop``; stops sort first, in order of place."""
+def sort_suffixes(text: np.ndarray, stop: np.ndarray, length: int) -> np.ndarray:
+    """Order all suffixes of texts that each end at a ``stop`` by their first ``length`` bytes.
+
+    A stop sorts before any byte, and stops among themselves by place.  The order beyond
+    ``length`` bytes is open: it can't part suffixes that share less than that.
+    """
     n = len(text)
     at = np.arange(n)
     room = np.flatnonzero(stop)[np.cumsum(stop) - stop] - at  # bytes before the suffix's stop
@@ -40,21 +45,29 @@ def sort_suffixes(text: np.ndarray, stop: np.ndarray) -> np.ndarray:
     for i in range(6):
         key = key << 9 | np.where(room > i, padded[i:i + n], 0)
     order, width = np.argsort(key, kind="stable"), 6
-    while True:
-        # suffixes that ended within the compared width are told apart by place already
-        sorted_key, ended = key[order], room[order] < width
-        fresh = np.concatenate([[True], (sorted_key[1:] != sorted_key[:-1]) | ended[1:] | ended[:-1]])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(fresh) - 1
-        if fresh.all():
-            return order
-        key = rank * n + np.where(room >= width, rank[np.minimum(at + width, n - 1)], 0)
-        order, width = np.argsort(key, kind="stable"), width * 2
+    rank = np.empty(n, np.int64)
+    # suffixes that end within the compared width are told apart by place already
+    ended = room[order] < width
+    fresh = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | ended[1:] | ended[:-1]])
+    rank[order] = np.maximum.accumulate(np.where(fresh, at, 0))
+    while width < length:
+        # a rank is the first row of its tie, so ties are sorted in their own rows
+        tied = np.flatnonzero(~fresh | ~np.append(fresh[1:], True))
+        if not len(tied):
+            break
+        rows = order[tied]
+        key = rank[rows] * n + np.where(room[rows] >= width, rank[np.minimum(rows + width, n - 1)], 0)
+        by_key = np.argsort(key, kind="stable")
+        order[tied], key, width = rows[by_key], key[by_key], width * 2
+        ended = room[order[tied]] < width
+        fresh[tied] = np.concatenate([[True], (key[1:] != key[:-1]) | ended[1:] | ended[:-1]])
+        rank[order[tied]] = np.maximum.accumulate(np.where(fresh[tied], tied, 0))
+    return order
 
 
 def shared_intervals(text: np.ndarray, stop: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, and where a new interval of suffixes with ``length`` common bytes begins."""
-    order = sort_suffixes(text, stop)
+    order = sort_suffixes(text, stop, length)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
     # the row that a row comes from when its first byte is put in front: the transform's inverse step
@@ -121,6 +134,9 @@ def units(texts: list[str | None], length: int) -> tuple[np.ndarray, ...]:
 
 
 def _ranges(doc: int, start: int, covered: np.ndarray, length: int) -> list[tuple[int, int, int]]:
+    n = int(np.count_nonzero(covered))
+    if n in (0, len(covered)):
+        return [(doc, start, start + n - 1 + length)] if n else []
     edge = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]])))
     return [(doc, start + int(a), start + int(b) - 1 + length) for a, b in zip(edge[::2], edge[1::2])]
 
@@ -128,7 +144,7 @@ def _ranges(doc: int, start: int, covered: np.ndarray, length: int) -> list[tupl
 def _resolve(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges of these units that an earlier document holds; anchors are complete."""
     out = []
-    spans, which = np.unique(rows["span"].to_numpy(), return_inverse=True)
+    which, spans = pd.factorize(rows["span"])
     docs, starts = rows["_id"].to_numpy(), rows["start"].to_numpy()
     order = np.lexsort((docs, which))
     head = np.flatnonzero(np.diff(which[order], prepend=-1))
@@ -165,14 +181,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
 
     repeated = (texts.mapInPandas(anchors, "anchor long, n int")
                 .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
-    bitmap = texts.sparkSession.sparkContext.broadcast(bitmap_bytes(key_bitmap(repeated, "anchor")))
+    bitmap = texts.sparkSession.sparkContext.broadcast(bitmap_bytes(key_bitmap(repeated, "anchor", _BITS), _BITS))
 
     def candidates(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, ids = batch["_text"].tolist(), batch["_id"].to_numpy()
             for low, high in slices(rows):
                 buffer, begin, text, anchor, start, count, content = units(rows[low:high], length)
-                maybe = members(anchor, bitmap.value, BITS)
+                maybe = members(anchor, bitmap.value, _BITS)
                 text, anchor, start, count, content = (x[maybe] for x in (text, anchor, start, count, content))
                 doc = ids[low:high][text]
                 # of equal units here, only those of the first document need to travel
