@@ -45,13 +45,17 @@ def template_vectors(templates: dict[str, str]) -> tuple[dict[str, dict[str, flo
 def needed_terms(vectors: dict[str, dict[str, float]], threshold: float) -> list[str]:
     """Terms of which every line within ``threshold`` of some template holds at least one.
 
-    Without a template's heaviest terms, what is left of its vector is too short to reach the
+    Without these terms of a template, what is left of its vector is too short to reach the
     threshold whatever the line says.
     """
+    def common(term: str) -> tuple[bool, int]:
+        # very short words and those of many templates come last: most lines of any text hold one
+        return len(term) < 3 and term.isalpha(), sum(term in v for v in vectors.values())
+
     needed = set()
     for vector in vectors.values():
         left = 1.0
-        for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+        for term, weight in sorted(vector.items(), key=lambda x: (*common(x[0]), -x[1], x[0])):
             if left < threshold ** 2 - 1e-9:
                 break
             needed.add(term)
