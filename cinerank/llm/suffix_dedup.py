@@ -29,6 +29,7 @@ LENGTH = 50
 ANCHOR = 20
 _BITS = 1 << 28  # of the bitmap of repeated anchors
 _CHUNK = 1 << 20  # bytes that are suffix-sorted at once, if no single anchor needs more
+_HELD = 1 << 21  # anchors that a task merges before it sends them on
 
 
 def sort_suffixes(text: np.ndarray, stop: np.ndarray, length: int) -> np.ndarray:
@@ -133,6 +134,64 @@ def units(texts: list[str | None], length: int) -> tuple[np.ndarray, ...]:
             run(first, first + count + length - 1).view(np.int64))
 
 
+def _deal(anchors: list[np.ndarray], buckets: int) -> pd.DataFrame:
+    """Rows (bucket, keys): 32 bits of every anchor, put once, or twice if it came more often."""
+    found, n = np.unique(np.concatenate(anchors), return_counts=True)
+    keys = np.repeat(found, np.minimum(n, 2)).view(np.uint64)
+    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bucket, raw = bucket[order], keys[order].astype("<u4").tobytes()
+    edge = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+    return pd.DataFrame({"bucket": bucket[edge[:-1]],
+                         "keys": [raw[4 * a:4 * b] for a, b in zip(edge[:-1], edge[1:])]})
+
+
+def _repeats(keys: list[bytes]) -> pd.DataFrame:
+    found, n = np.unique(np.frombuffer(b"".join(keys), "<u4"), return_counts=True)
+    return pd.DataFrame({"anchor": found[n > 1].astype(np.int64)})
+
+
+def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """Rows (anchor): the low 32 bits of every anchor that stands in several texts.
+
+    Anchors travel as packed numbers, many to a row.  One that is alone may be reported when it
+    agrees with another in bucket and low bits, which only costs its units a shuffle.
+    """
+    buckets = max(4096, 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            rows = batch["_text"].tolist()
+            for low, high in slices(rows):
+                _, _, text, anchor, *_ = units(rows[low:high], length)
+                order = np.lexsort((text, anchor))
+                text, anchor = text[order], anchor[order]
+                other = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])[:len(anchor)]
+                held.append(anchor[other])
+                size += len(held[-1])
+                if size >= _HELD:
+                    yield _deal(held, buckets)
+                    held, size = [], 0
+        if size:
+            yield _deal(held, buckets)
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, current = [], None
+        for batch in batches:
+            for bucket, keys in zip(batch["bucket"], batch["keys"]):
+                if bucket != current and held:
+                    yield _repeats(held)
+                    held = []
+                current = bucket
+                held.append(keys)
+        if held:
+            yield _repeats(held)
+
+    return (texts.select("_text").mapInPandas(pack, "bucket long, keys binary")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInPandas(count, "anchor long"))
+
+
 def _ranges(doc: int, start: int, covered: np.ndarray, length: int) -> list[tuple[int, int, int]]:
     n = int(np.count_nonzero(covered))
     if n in (0, len(covered)):
@@ -168,20 +227,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     """Rows (_id, start, end): byte ranges covered by strings that start in an earlier document."""
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
 
-    def anchors(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = batch["_text"].tolist()
-            for low, high in slices(rows):
-                _, _, text, anchor, *_ = units(rows[low:high], length)
-                order = np.lexsort((text, anchor))
-                text, anchor = text[order], anchor[order]
-                other = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])[:len(anchor)]
-                found, n = np.unique(anchor[other], return_counts=True)
-                yield pd.DataFrame({"anchor": found, "n": n.astype(np.int32)})
-
-    repeated = (texts.mapInPandas(anchors, "anchor long, n int")
-                .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
-    bitmap = texts.sparkSession.sparkContext.broadcast(bitmap_bytes(key_bitmap(repeated, "anchor", _BITS), _BITS))
+    bitmap = texts.sparkSession.sparkContext.broadcast(
+        bitmap_bytes(key_bitmap(repeated_anchors(texts, length), "anchor", _BITS), _BITS))
 
     def candidates(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
