@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import release_label
+from cinerank.functions.columns import release_label, trimmed
 from cinerank.operators.paging import assign_ids, one_page, page_envelopes, paged
 from cinerank.sources.tables import CATALOG_COLUMNS, LISTING_COLUMNS
 
@@ -41,6 +41,39 @@ def newest_listings(listings: DataFrame, as_of: date | str, days: int = 7, n: in
                       "description", "picture")
 
 
+def _people(rows: DataFrame, *keep: str) -> DataFrame:
+    """Distinct (``keep``, person): the director and every lead actor, trimmed, never empty."""
+    names = F.concat(F.array("director"), F.coalesce(F.split("lead_actors", ","), F.array().cast("array<string>")))
+    return (rows.select(*keep, F.explode(names).alias("person")).withColumn("person", trimmed("person"))
+            .where("person != ''").distinct())
+
+
+def arrivals_by_people(ratings: DataFrame, catalog: DataFrame, recent: DataFrame, k: int = 5,
+                       liked_from: float = 4.0) -> DataFrame:
+    """Each user's ``k`` recent listings that share a person with most items the user likes.
+
+    An item counts once per arrival however many people they share.  Arrivals that the user has
+    rated in any way are left out.  Which items lead to which arrivals is settled on the catalog
+    alone, so ratings are joined once, by item, and counted before they are shuffled.
+    """
+    rated = ratings.where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    latest = F.max_by(F.struct("listing_id", "title", "director", "lead_actors"), "listing_id")
+    arrivals = (recent.where("item_id IS NOT NULL").groupBy("item_id").agg(latest.alias("l"))
+                .select("item_id", "l.*"))
+    leads = (_people(catalog, "item_id").join(_people(arrivals, "listing_id"), "person")
+             .select("item_id", "listing_id").distinct())
+    liked = (rated.where((F.col("rating") >= liked_from) & ~F.isnan("rating"))
+             .select("user_id", "item_id").join(leads.select("item_id").distinct(), "item_id", "left_semi")
+             .distinct())
+    counts = liked.join(leads, "item_id").groupBy("user_id", "listing_id").agg(F.count(F.lit(1)).alias("n_liked"))
+    seen = rated.select("user_id", "item_id").join(arrivals.select("item_id"), "item_id", "left_semi")
+    offers = (counts.join(arrivals.select("listing_id", "item_id", "title"), "listing_id")
+              .join(seen, ["user_id", "item_id"], "left_anti"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("n_liked"), F.desc("listing_id"))
+    return (offers.withColumn("pos", F.row_number().over(order).cast("int")).where(F.col("pos") <= k)
+            .select("user_id", "pos", "listing_id", "item_id", "title", "n_liked"))
+
+
 def item_details(listings: DataFrame, ids: DataFrame) -> DataFrame:
     """Detail rows for the given item ids from each item's first (lowest id) listing."""
     first = F.min_by(F.struct(*LISTING_COLUMNS), "listing_id")

@@ -23,6 +23,37 @@ def recent_listings(spark: SparkSession, base: str) -> DataFrame:
     return CT.recent_listings(Tables(spark, base).listing_feed, AS_OF, RECENT_DAYS)
 
 
+PERSONAL_NEW_ARRIVALS_SQL = f"""
+WITH r AS (SELECT user_id, item_id, rating FROM user_ratings
+           UNION ALL SELECT user_id, item_id, rating FROM personal_ratings),
+a AS (SELECT * FROM ({RECENT_LISTINGS_SQL}) WHERE item_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY listing_id DESC) = 1),
+ap AS (SELECT listing_id, trim(unnest(string_split(lead_actors, ','))) AS p FROM a
+       UNION SELECT listing_id, trim(director) FROM a),
+cp AS (SELECT item_id, trim(unnest(string_split(lead_actors, ','))) AS p FROM catalog_entries
+       UNION SELECT item_id, trim(director) FROM catalog_entries),
+n AS (SELECT r.user_id, ap.listing_id, count(DISTINCT r.item_id) AS n_liked
+      FROM r JOIN cp USING (item_id) JOIN ap USING (p)
+      WHERE p <> '' AND r.rating >= 4 AND r.rating::VARCHAR <> 'nan' AND r.user_id IS NOT NULL
+      GROUP BY ALL)
+SELECT n.user_id, CAST(row_number() OVER (PARTITION BY n.user_id
+                                          ORDER BY n_liked DESC, listing_id DESC) AS INTEGER) AS pos,
+       listing_id, a.item_id, a.title, n_liked
+FROM n JOIN a USING (listing_id)
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = n.user_id AND r.item_id = a.item_id)
+QUALIFY pos <= 5
+"""
+
+
+def personal_new_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's five new arrivals with most directors and actors in common with liked items."""
+    t = Tables(spark, base)
+    columns = ["user_id", "item_id", "rating"]
+    ratings = t.user_ratings.select(*columns).unionByName(t.personal_ratings.select(*columns))
+    return CT.arrivals_by_people(ratings, t.catalog_entries,
+                                 CT.recent_listings(t.listing_feed, AS_OF, RECENT_DAYS))
+
+
 NEW_ARRIVALS_FEED_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY listing_id DESC) AS INTEGER) AS pos, listing_id, item_id,
        title, strftime(release_date, '%Y-%m-%d') AS release_label, director, lead_actors,

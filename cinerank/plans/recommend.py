@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.operators import forms as FM
 from cinerank.operators import ratings as R
 from cinerank.operators import recommend as RC
+from cinerank.operators.hits import hit_quality, most_rated_unseen, relevant_items
 from cinerank.operators.model import DEFAULT_BLOCKS, factor_tables, fit_als, grid_search, predict
 from cinerank.operators.scoring import evaluation_summary, top_k_unseen
 from cinerank.plans.titles import TITLE_LOOKUP_CTE, title_lookup
+from cinerank.session import reliable_checkpoint
 from cinerank.sources import snapshots
 from cinerank.sources.tables import Tables
 
@@ -72,6 +75,61 @@ def recommend_job(spark: SparkSession, base: str, out_root: str, exclude: str =
                              note=f"recommend exclude={exclude}")
 
 
+def _after_forms(spark: SparkSession, base: str, users: list[int] | None,
+                 blocks: int = DEFAULT_BLOCKS) -> tuple[DataFrame, DataFrame, RC.Recommendation]:
+    """The users' forms, everyone's next personal ratings, and the users' recommendations."""
+    t = Tables(spark, base)
+    forms = t.rating_forms if users is None else FM.rows_for_users(t.rating_forms, users)
+    personal = reliable_checkpoint(FM.apply_rating_forms(t.personal_ratings, forms))
+    rec = RC.recommend(t.user_ratings, personal, title_lookup(spark, base), t.rec_results,
+                       targets=FM.form_users(forms) if users is None else users, blocks=blocks)
+    return forms, personal, rec
+
+
+def _with_pictures(recs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per recommendation and catalog row of its item; uncatalogued items drop out."""
+    return (recs.join(catalog.select("item_id", "picture"), "item_id")
+            .select("user_id", "rank", "item_id", "score", "title", "picture"))
+
+
+def recommend_after_forms(spark: SparkSession, base: str) -> DataFrame:
+    """Results pages of everyone who sent a rating form, once the forms are taken in."""
+    return _with_pictures(_after_forms(spark, base, None)[2].recs, Tables(spark, base).catalog_entries)
+
+
+def recommend_after_forms_job(spark: SparkSession, base: str, out_root: str,
+                              targets: list[int] | None = None, blocks: int = DEFAULT_BLOCKS) -> int:
+    """Take in the users' forms, recommend, and publish all next tables as one version.
+
+    Other users' stored results stay.  Published beside them are the results pages, the refused
+    forms, the trial metrics and the users who could not be served.
+    """
+    forms, personal, rec = _after_forms(spark, base, targets, blocks)
+    return snapshots.publish(spark, out_root, {
+        "personal_ratings": personal, "rejected_forms": FM.rejected_forms(forms),
+        "rec_results": rec.results, "trials": rec.trials, "skipped_targets": rec.skipped,
+        "result_pages": _with_pictures(rec.recs, Tables(spark, base).catalog_entries),
+    }, note="recommend after forms")
+
+
+def top9_hit_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Whether nine recommendations hold what users liked in the test split: model against most rated."""
+    training = _training(spark, base)
+    train = _split(training, "train")
+    model = grid_search(train, _split(training, "validation")).model
+    relevant = reliable_checkpoint(relevant_items(training))
+    users = relevant.select("user_id").distinct()
+    candidates = (title_lookup(spark, base).select(F.col("item_id").cast("bigint").alias("item_id"))
+                  .join(train.select("item_id"), "item_id", "left_semi"))
+    seen = train.select("user_id", "item_id").distinct()
+    lists = {"model": top_k_unseen(model.userFactors, model.itemFactors, users, candidates, seen, 9,
+                                   single_precision=True),
+             "popular": most_rated_unseen(train, users, candidates, seen, 9)}
+    rows = [hit_quality(found, relevant).select(F.lit(method).alias("method"), "*")
+            for method, found in lists.items()]
+    return rows[0].unionByName(rows[1])
+
+
 UNSEEN_CANDIDATE_COUNTS_SQL = f"""
 WITH {TITLE_LOOKUP_CTE},
 pos AS (SELECT DISTINCT user_id, item_id FROM personal_ratings

@@ -25,6 +25,7 @@ CASES = [
     (catalog.recent_listings, catalog.RECENT_LISTINGS_SQL),
     (catalog.new_arrivals_feed, catalog.NEW_ARRIVALS_FEED_SQL),
     (catalog.item_details, catalog.ITEM_DETAILS_SQL),
+    (catalog.personal_new_arrivals, catalog.PERSONAL_NEW_ARRIVALS_SQL),
     (catalog.catalog_pages, catalog.CATALOG_PAGES_SQL),
     (catalog.catalog_page_json, catalog.CATALOG_PAGE_JSON_SQL),
     (catalog.rating_pool, catalog.RATING_POOL_SQL),
