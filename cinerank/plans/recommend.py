@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import forms as FM
 from cinerank.operators import ratings as R
 from cinerank.operators import recommend as RC
+from cinerank.operators import similar
 from cinerank.operators.hits import hit_quality, most_rated_unseen, relevant_items
 from cinerank.operators.model import DEFAULT_BLOCKS, factor_tables, fit_als, grid_search, predict
 from cinerank.operators.scoring import evaluation_summary, top_k_unseen
@@ -130,6 +131,29 @@ def top9_hit_quality(spark: SparkSession, base: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
+SIMILAR_ITEMS_SQL = f"""
+WITH {TITLE_LOOKUP_CTE},
+r AS (SELECT user_id, item_id, avg(rating) AS rating FROM user_ratings
+      WHERE isfinite(rating) AND user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT user_id, item_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM r),
+z AS (SELECT user_id, item_id, CASE WHEN abs(d) < 1e-9 THEN 0 ELSE d END AS d FROM m),
+p AS (SELECT a.item_id, b.item_id AS similar_id, count(*) AS n_common, sum(a.d * b.d) AS ab,
+             sqrt(sum(a.d * a.d) * sum(b.d * b.d)) AS root
+      FROM z a JOIN z b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+      GROUP BY ALL HAVING count(*) >= 20),
+s AS (SELECT item_id, similar_id, round(ab / nullif(root, 0), 6) AS similarity, n_common FROM p)
+SELECT s.item_id, CAST(row_number() OVER (PARTITION BY s.item_id
+                                          ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank,
+       similar_id, similarity, n_common, t.title
+FROM s JOIN titles t ON t.item_id = s.similar_id WHERE similarity > 0 QUALIFY rank <= 10
+"""
+
+
+def similar_items(spark: SparkSession, base: str) -> DataFrame:
+    """The ten items most alike in how the same users rated them, for every rated item."""
+    return similar.similar_items(Tables(spark, base).user_ratings, title_lookup(spark, base))
+
+
 UNSEEN_CANDIDATE_COUNTS_SQL = f"""
 WITH {TITLE_LOOKUP_CTE},
 pos AS (SELECT DISTINCT user_id, item_id FROM personal_ratings

@@ -58,6 +58,7 @@ CASES = [
     (forms.delete_user_ratings, forms.DELETE_USER_RATINGS_SQL),
     (forms.delete_user_recommendations, forms.DELETE_USER_RECOMMENDATIONS_SQL),
     (recommend.unseen_candidate_counts, recommend.UNSEEN_CANDIDATE_COUNTS_SQL),
+    (recommend.similar_items, recommend.SIMILAR_ITEMS_SQL),
     (titles.parse_title_lines, titles.PARSED_TITLES_SQL),
     (titles.unique_titles, titles.UNIQUE_TITLES_SQL),
     (titles.attach_titles, titles.ATTACH_TITLES_SQL),
