@@ -25,6 +25,8 @@ STEMS = (4, 5)
 #: Labelled rows that the model is fitted on at most; chosen by hash, so the same rows each time.
 SAMPLE_ROWS = 20_000
 PRIOR_DOCS = 10.0
+#: Prior documents that hold a token at least, so one that is rare in a large corpus can still be telling.
+LEAST_PRIOR = 0.5
 MIN_Z = 3.0
 MIN_ODDS = 2.0  # of the log-odds; weaker tokens mark a topic or a long text, not an insult
 #: Share of toxic documents that must hold a token, so edited copies of one text don't set weights.
@@ -161,7 +163,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     rows = counts.join(corpus, "token").toPandas()
     t, c = rows["t"].to_numpy(float), rows["c"].to_numpy(float)
     share = rows["n"].to_numpy(float) / total
-    prior = PRIOR_DOCS * np.minimum(share * 100, 0.9)  # a document holds about a hundred distinct words
+    # a document holds about a hundred distinct words
+    prior = np.maximum(PRIOR_DOCS * np.minimum(share * 100, 0.9), LEAST_PRIOR)
     a, b = t + prior, c + prior
     odds = np.log(a / (n_toxic + PRIOR_DOCS - a)) - np.log(b / (n_clean + PRIOR_DOCS - b))
     telling = (odds / np.sqrt(1 / a + 1 / b) > MIN_Z) & (odds > MIN_ODDS) & (t >= MIN_SUPPORT * n_toxic)

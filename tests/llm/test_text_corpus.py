@@ -219,6 +219,16 @@ def test_classifiers_hold_on_unseen_rows(spark, fit, score, label, share):
     assert found.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > share
 
 
+def test_insults_weigh_the_same_in_a_large_clean_corpus(spark):
+    # made-up chat lines; the insults stand only in the ones labelled toxic
+    lines = [f"you {'idiot and moron' if i % 8 == 0 else 'friend and neighbour'} number {i}" for i in range(400)]
+    rows = [(i, t, int(i % 8 == 0)) for i, t in enumerate(lines)]
+    rest = [(1000 + i, "calm weather over the hills " * 40_000, None) for i in range(10)]
+    docs = spark.createDataFrame(rows + rest, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert {"idiot", "moron"} <= set(model.weights)
+
+
 def test_classifiers_without_labels_or_text(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for model, score in ((toxicity.fit_toxicity(docs, labels), toxicity.score_toxicity),
