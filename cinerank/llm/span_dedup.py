@@ -3,9 +3,14 @@
 A sentence ends at ``.``, ``!``, ``?`` (closing quotes and brackets included) or a line break.
 Sentences of over ``LONG_SENTENCE`` words are also cut after words chosen by their own hash, so a
 repeated passage is cut alike wherever it stands.  From every sentence starts one span: the
-shortest run of at least ``min_sentences`` sentences and ``min_words`` words.  Spans are compared
-over the whole corpus without regard to A-Z case and kinds of white space.  Of equal spans the one
-with the smallest (id, place) is the first; sentences covered by any other are removed.
+shortest run of at least ``min_sentences`` sentences and ``min_words`` words.
+
+Passages that start or end inside sentences, or have none, are found by spans of ``RUN_WORDS`` words:
+of every ``RUN_WINDOW`` neighbouring ones, the one with the smallest hash.  Any two equal runs of
+``RUN_WORDS + RUN_WINDOW - 1`` (50) words share such a span, whatever surrounds them.
+
+Spans are compared over the whole corpus without regard to A-Z case and kinds of white space.  Of
+equal spans the one with the smallest (id, place) is the first; words covered by any other are removed.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from cinerank.session import reliable_checkpoint
 MIN_WORDS = 25
 MIN_SENTENCES = 3
 LONG_SENTENCE = 16
+RUN_WORDS = 43
+RUN_WINDOW = 8
 _CUT = np.uint64(7)  # one word in eight ends a piece of a long sentence
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
@@ -49,24 +56,43 @@ def sentence_ends(words: Words) -> np.ndarray:
     return np.flatnonzero(stop | (long & ((words.hashes >> np.uint64(40)) & _CUT == 0))) + 1
 
 
+def word_runs(words: Words, hashes: RunHashes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of the runs of ``size`` words that are smallest in some window of neighbours."""
+    start = np.arange(max(len(words.start) - size + 1, 0))
+    text_end = np.repeat(words.first[1:], np.diff(words.first))[:len(start)]
+    whole = start + size <= text_end
+    most = np.uint64(2**64 - 1)
+    found = np.where(whole, hashes(start, start + size), most)
+    # runs across two texts count as largest; there are more of them in a row than a window holds
+    least = np.pad(found, RUN_WINDOW - 1, constant_values=most)
+    n = len(found) + RUN_WINDOW - 1
+    least = np.minimum.reduce([least[i:i + n] for i in range(RUN_WINDOW)])
+    picked = whole & (found == np.maximum.reduce([least[i:i + len(found)] for i in range(RUN_WINDOW)]))
+    return start[picked], found[picked]
+
+
 def spans(words: Words, min_sentences: int, min_words: int) -> tuple[np.ndarray, ...]:
-    """Text index, first and last sentence, and hash of every span; and all sentence ends."""
+    """Text index, first word, word after the last, and hash of every span."""
     ends = sentence_ends(words)
     starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
     text = np.searchsorted(words.first, starts, side="right") - 1
     i = np.arange(len(ends))
     last = np.maximum(i + min_sentences - 1, np.searchsorted(ends, starts + min_words))
     whole = (last < len(ends)) & (text[np.minimum(last, len(ends) - 1)] == text) if len(ends) else i.astype(bool)
-    i, last = i[whole], last[whole]
-    return text[i], i, last, RunHashes(words.hashes)(starts[i], ends[last]).view(np.int64), ends
+    start, end = starts[i[whole]], ends[last[whole]]
+    hashes, size = RunHashes(words.hashes), max(RUN_WORDS, min_words)
+    run, run_hash = word_runs(words, hashes, size)
+    return (np.concatenate([text[whole], np.searchsorted(words.first, run, side="right") - 1]),
+            np.concatenate([start, run]), np.concatenate([end, run + size]),
+            np.concatenate([hashes(start, end), run_hash]).view(np.int64))
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with ``text_col`` cut, and a struct column ``repeats`` that says what was cut.
 
-    ``repeats`` has n_sentences, n_removed, and removed: the removed character ranges of the old
-    text as (start, end).  A text keeps its exact characters outside them; null and empty texts
+    ``repeats`` has n_sentences, n_removed (whole sentences), and removed: the removed character
+    ranges of the old text as (start, end), which may be parts of sentences.  A text keeps its exact characters outside them; null and empty texts
     stay as they are.  Ids are unique integers.
 
     The first scan counts span hashes; the second emits only spans whose hash may repeat, as a
@@ -93,12 +119,11 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
             rows, ids = batch["_text"].tolist(), batch["_id"].to_numpy()
             for low, high in slices(rows):
                 words = split_words(rows[low:high])
-                text, first, last, span, ends = spans(words, min_sentences, min_words)
+                text, start, end, span = spans(words, min_sentences, min_words)
                 maybe = members(span, bitmap.value, BITS)
-                start = np.concatenate([[0], ends[:-1]]).astype(np.int64)[first[maybe]]
                 text = text[maybe]
-                yield pd.DataFrame({"_id": ids[low:high][text], "start": start - words.first[text],
-                                    "end": ends[last[maybe]] - words.first[text], "span": span[maybe]})
+                yield pd.DataFrame({"_id": ids[low:high][text], "start": start[maybe] - words.first[text],
+                                    "end": end[maybe] - words.first[text], "span": span[maybe]})
 
     found = reliable_checkpoint(texts.mapInPandas(places, "_id long, start long, end long, span long"))
     firsts = reliable_checkpoint(
@@ -143,7 +168,8 @@ def cut_text(text: str | None, cover: list[dict] | None) -> tuple[str | None, in
         ranges.append({"start": begin, "end": chars})
         at = high
     kept.append(raw[at:].decode())
-    return "".join(kept), len(ends), int(gone[ends - 1].sum()), ranges
+    left = np.add.reduceat(~gone, np.concatenate([[0], ends[:-1]]), dtype=np.int64)
+    return "".join(kept), len(ends), int((left == 0).sum()), ranges
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:

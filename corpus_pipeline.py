@@ -41,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus; a document that is all repeats stays, empty."""
     cut = remove_repeated_spans(docs)
-    changed = F.col("repeats.n_removed") > 0
+    changed = F.size("repeats.removed") > 0
     return (cut.withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 

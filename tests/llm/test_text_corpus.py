@@ -110,6 +110,17 @@ def test_repeated_passages(docs, texts):
         assert left == (row["text"] or "") and row["kept"] == "own"
 
 
+def test_every_fifty_word_passage_shares_a_span():
+    rng = random.Random(8)
+    for i in range(300):
+        def some(n):
+            return " ".join(f"w{rng.randrange(5000)}{rng.choice(['', '', '', '.']) if i % 2 else ''}" for _ in range(n))
+        passage = some(50)
+        texts = [f"{some(rng.randrange(60))} {passage} {some(rng.randrange(60))}" for _ in range(2)]
+        text, start, end, span = span_dedup.spans(span_dedup.split_words([None, *texts, "", "end"]), 3, 25)
+        assert set(span[text == 1]) & set(span[text == 2])
+
+
 def test_pieces_come_back_as_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.VOCABULARY)
     rows = _by_id(pieces.encode_pieces(docs, path))
