@@ -1,5 +1,7 @@
-"""Licences of files: TF-IDF similarity of notice lines to templates, then directory inheritance.
+"""Licences of files: whole licence texts and headers, notice lines, then directory inheritance.
 
+A file has the licence of which it holds most runs of three words, so comment marks, line breaks and
+names of holders don't matter.  Files without a whole text or header are searched for notice lines.
 Lines that could match a template are compared with all templates by the cosine of sparse TF-IDF
 vectors.  A file named like a licence file also covers its directory; files without a notice of
 their own inherit from the nearest ancestor directory that has one.  Only DataFrame functions run.
@@ -10,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,19 @@ TEMPLATES = {
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)(\..*)?$"
 THRESHOLD = 0.7
 _TERM = "[a-z0-9]+"
+#: Every licence text and standard header speaks of one of these, mostly many times.
+_LEGAL = "(?i)licen[cs]e|warrant|liab"
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """Names and words of the known licences: full texts and, for some, the standard file header.
+
+    They serve for comparison only; that of AGPL-3.0 leaves out the preamble, which hardly tells it
+    from GPL-3.0.
+    """
+    folder = Path(__file__).with_name("license_texts")
+    return [(path.name.removesuffix(".txt").removesuffix(".header"), path.read_text("utf-8"))
+            for path in sorted(folder.glob("*.txt"))]
 
 
 def template_vectors(templates: dict[str, str]) -> tuple[dict[str, dict[str, float]], dict[str, float], float]:
@@ -93,6 +109,34 @@ def notices(files: DataFrame, templates: dict[str, str] = TEMPLATES, threshold:
             .select("_path", F.col("best.license").alias("license"), F.col("best.s").alias("similarity")))
 
 
+def _runs(texts: DataFrame, text_col: str) -> DataFrame:
+    """The other columns of ``texts`` with the hash of every run of three words, as ``run``."""
+    rest = [c for c in texts.columns if c != text_col]
+    words = texts.select(*rest, F.regexp_extract_all(F.lower(text_col), F.lit(f"({_TERM})"), 1).alias("_words"))
+    return words.select(*rest, F.explode(F.transform("_words", lambda word, i: F.xxhash64(
+        word, F.get("_words", i + 1), F.get("_words", i + 2)))).alias("run")).distinct()
+
+
+def whole_texts(files: DataFrame, threshold: float = THRESHOLD, path_col: str = "path",
+                text_col: str = "text") -> DataFrame:
+    """The licence text or header that each file holds at least ``threshold`` of: _path, license, similarity.
+
+    Of several, the one with most found and fewest missing runs of words counts, so a longer licence
+    wins over a shorter one that it contains.
+    """
+    known = files.sparkSession.createDataFrame(
+        [(i, name, text) for i, (name, text) in enumerate(license_texts())], "at int, license string, text string")
+    runs = _runs(known, "text")
+    sizes = runs.groupBy("at").agg(F.count("*").alias("size"))
+    legal = files.where(F.col(text_col).rlike(_LEGAL) & F.col(path_col).isNotNull())
+    held = _runs(legal.select(F.col(path_col).alias("_path"), F.col(text_col).alias("_text")), "_text")
+    return (held.join(F.broadcast(runs), "run").groupBy("_path", "at", "license").agg(F.count("*").alias("n"))
+            .join(F.broadcast(sizes), "at").where(F.col("n") >= threshold * F.col("size"))
+            .groupBy("_path").agg(F.max(F.struct((2 * F.col("n") - F.col("size")).alias("lead"), "license",
+                                                 (F.col("n") / F.col("size")).alias("similarity"))).alias("best"))
+            .select("_path", "best.license", "best.similarity"))
+
+
 def _weight(vector: dict[str, float]) -> Column:
     table = F.create_map(*[F.lit(x) for pair in vector.items() for x in pair])
     return F.coalesce(F.try_element_at(table, F.col("term")), F.lit(0.0))
@@ -112,7 +156,10 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, thres
     left out.  Directories are few next to files, so inheritance is settled between directories
     and then joined to files.
     """
-    own = notices(files, templates, threshold, path_col, text_col)
+    found = (whole_texts(files, threshold, path_col, text_col).withColumn("whole", F.lit(True))
+             .unionByName(notices(files, templates, threshold, path_col, text_col).withColumn("whole", F.lit(False))))
+    own = (found.groupBy("_path").agg(F.max(F.struct("whole", "similarity", "license")).alias("best"))
+           .select("_path", "best.license", "best.similarity"))
     folder = parent(F.col("_path"))
     covering = (own.where(F.regexp_extract("_path", "[^/]*$", 0).rlike(LICENCE_FILE))
                 .groupBy(folder.alias("_above"))

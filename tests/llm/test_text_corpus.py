@@ -203,6 +203,35 @@ def test_licenses(spark):
         "top.py": (None, None), "ab/n.py": (None, None)}
 
 
+MIT_HEADER = """# Copyright (c) 2020 Some Holder
+#
+# Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+# associated documentation files (the "Software"), to deal in the Software without restriction,
+# including without limitation the rights to use, copy, modify, merge, publish, distribute,
+# sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+# furnished to do so, subject to the following conditions:
+#
+# The above copyright notice and this permission notice shall be included in all copies or
+# substantial portions of the Software.
+#
+# THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+# NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+# NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+# DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+# OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+
+def test_whole_licence_texts_and_headers(spark):
+    known = licenses.license_texts()
+    rows = [(f"{i}/COPYING", "Copyright 2020 Some Holder\n\n" + text) for i, (_, text) in enumerate(known)]
+    rows += [(f"{i}/code.py", "x = 1") for i in range(len(known))] + [("a.py", MIT_HEADER + "x = 1\n" * 500)]
+    files = spark.createDataFrame(rows, "path string, text string")
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(files).collect()}
+    wanted = {f"{i}/{name}": licence for i, (licence, _) in enumerate(known) for name in ("COPYING", "code.py")}
+    assert got == wanted | {"a.py": "MIT"}
+
+
 def test_maximal_segments_match_their_definition():
     rng = random.Random(3)
     for _ in range(200):
