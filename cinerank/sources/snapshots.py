@@ -10,10 +10,14 @@ Layout::
 
     <root>/<table>/v00000003/part-*.parquet
     <root>/_commits/v00000003/part-*.json   {"version": 3, "tables": ["catalog", "listings"]}
+    <root>/<table>/merged-00000003-<id>/part-*.parquet   all rows up to version 3, of a table that only grows
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -95,8 +99,38 @@ def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(version_path(root, table, version))
 
 
-def read_all(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """The rows of every committed version of ``table`` together; empty if there is none."""
-    committed = set(committed_versions(spark, root))
+def _merged(spark: SparkSession, root: str, table: str) -> tuple[int, str | None]:
+    """The last version that a finished merge of ``table`` covers, and its folder."""
+    best = 0, None
+    fs, _ = _fs(spark, root)
+    for name in _folders(spark, f"{root}/{table}"):
+        if name.startswith("merged-"):
+            version, path = int(name.split("-")[1]), f"{root}/{table}/{name}"
+            if version > best[0] and fs.exists(_fs(spark, f"{path}/_SUCCESS")[1]):
+                best = version, path
+    return best
+
+
+def read_all(spark: SparkSession, root: str, table: str, schema: T.StructType | str,
+             last: int | None = None) -> DataFrame:
+    """The rows of every committed version of ``table``, or up to version ``last``; empty if there is none."""
+    covered, merged = _merged(spark, root, table)
+    committed = {v for v in committed_versions(spark, root) if v > covered and (last is None or v <= last)}
     paths = [version_path(root, table, v) for v in _versions_in(spark, f"{root}/{table}") if v in committed]
+    paths += [merged] if merged else []
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_versions(spark: SparkSession, root: str, table: str, schema: T.StructType | str,
+                   reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Write the rows of every version of a table that only grows into one place, for faster reads.
+
+    ``reduce`` may drop rows that no reader needs any more.  Versions stay where they are, so readers
+    that have begun are not disturbed, and a merge that fails half-way is never read.  Versions
+    published meanwhile are read beside the merged ones.
+    """
+    version = latest_version(spark, root, table)
+    if version <= _merged(spark, root, table)[0]:
+        return
+    rows = reduce(read_all(spark, root, table, schema, version))
+    rows.write.parquet(f"{root}/{table}/merged-{version:08d}-{uuid.uuid4().hex}")

@@ -12,6 +12,8 @@ over all forms, whatever the batch boundaries, replays or restart points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +22,7 @@ from cinerank.sources import snapshots
 from cinerank.sources.tables import SCHEMAS
 
 FORMS = "received_forms"
+MERGE_EVERY = 100  # batches
 
 
 def apply_batch(forms: DataFrame, out_root: str) -> int:
@@ -27,33 +30,44 @@ def apply_batch(forms: DataFrame, out_root: str) -> int:
     return snapshots.publish(forms.sparkSession, out_root, {FORMS: forms}, note="rating forms")
 
 
+def form_files(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet form files in ``source_dir`` as a stream."""
+    reader = spark.readStream.schema(SCHEMAS["rating_forms"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
+
+
+def start(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str,
+          available_now: bool, interval: str | None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def start_rating_form_stream(spark: SparkSession, source_dir: str, initial: DataFrame,
                              out_root: str, checkpoint: str, available_now: bool = True,
                              max_files_per_trigger: int | None = None,
-                             interval: str | None = None) -> StreamingQuery:
+                             interval: str | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Start the stream over the Parquet form files in ``source_dir``.
 
     ``available_now`` processes what is there and stops (scheduled runs and tests).  Otherwise
     the query keeps running, starting a micro-batch every ``interval`` (for example
-    ``"1 minute"``) or as soon as the previous one ends.
+    ``"1 minute"``) or as soon as the previous one ends.  Every ``merge_every`` batches, the forms
+    received so far are merged into one place, so reads don't slow down with the number of batches.
     """
-    reader = spark.readStream.schema(SCHEMAS["rating_forms"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-
     if snapshots.latest_version(spark, out_root, "personal_ratings") == 0:
         snapshots.publish(spark, out_root, {"personal_ratings": initial}, note="before any form")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, out_root)
+        if batch_id % merge_every == merge_every - 1:
+            snapshots.merge_versions(spark, out_root, FORMS, SCHEMAS["rating_forms"])
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return start(form_files(spark, source_dir, max_files_per_trigger), each_batch, checkpoint, available_now, interval)
 
 
 def received_forms(spark: SparkSession, out_root: str) -> DataFrame:
