@@ -5,8 +5,8 @@ every run of words a 64-bit fingerprint, so no phrase is written out to be count
 
 1. Words are counted first, then runs of two words whose words are both frequent, and so on, as no run is
    more frequent than its parts.  A bitmap of frequent fingerprints keeps all other runs out of the shuffle.
-2. Tasks send each fingerprint with its count, a document that holds it, and the smallest and largest of a
-   second fingerprint.  Where these two differ, different phrases share a fingerprint, and the phrases
+2. For frequent fingerprints, tasks then send a document that holds them, and the smallest and largest of
+   a second fingerprint.  Where these two differ, different phrases share a fingerprint, and the phrases
    themselves are counted.
 3. Only frequent phrases are read from the documents that their fingerprints point to.
 """
@@ -120,35 +120,57 @@ def _batches(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[_Words, pd.DataF
             yield _split(texts[low:high]), part, part["_lang"].to_numpy().view(np.uint64)
 
 
-def _bitmap(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test whether fingerprints may be among ``keys``, of at most 32 MB whatever their number."""
-    bits = 1 << min(28, max(20, (32 * keys.count()).bit_length()))
+def _bitmap(keys: DataFrame, share: int = 32) -> Callable[[np.ndarray], np.ndarray]:
+    """A test whether fingerprints may be among ``keys``, of at most 32 MB whatever their number.
+
+    Of other fingerprints, about one in ``share`` passes, or more where the keys are very many.
+    """
+    bits = 1 << min(28, max(20, (share * keys.count()).bit_length()))
     bitmap = bitmap_bytes(key_bitmap(keys, "fingerprint", bits), bits)
     return lambda found: members(found, bitmap, bits)
 
 
 def _frequent_runs(texts: DataFrame, size: int, least: int, bits: int, shorter: DataFrame | None) -> DataFrame:
-    """Fingerprints of runs that occur ``least`` times, with count, a document and the second fingerprint's range."""
+    """Fingerprints of runs of ``size`` words that occur ``least`` times or more."""
     maybe = None if shorter is None else _bitmap(shorter)
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for words, _, languages in _batches(batches):
+            for _, key, _ in _runs(words, size, languages, bits, maybe):
+                key, n = np.unique(key, return_counts=True)
+                yield pd.DataFrame({"fingerprint": key.view(np.int64), "n": n})
+
+    return reliable_checkpoint(texts.select("_text", "_lang").mapInPandas(count, "fingerprint long, n long")
+                               .groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                               .select("fingerprint"))
+
+
+def _pointers(texts: DataFrame, frequent: DataFrame, least: int, bits: int) -> DataFrame:
+    """Frequent fingerprints with count, a document that holds them, and the second fingerprint's range."""
+    maybe = _bitmap(frequent, 256)
+
+    def point(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words, part, languages in _batches(batches):
             docs = part["_doc"].to_numpy()
-            for at, key, check in _runs(words, size, languages, bits, maybe):
-                order = np.argsort(key)
-                key, check, doc = key[order], check[order].view(np.int64), docs[words.text[at[order]]]
-                new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-                if len(new):
+            for size in range(1, LONGEST + 1):
+                for at, key, check in _runs(words, size, languages, bits):
+                    keep = np.flatnonzero(maybe(key))
+                    if not len(keep):
+                        continue
+                    keep = keep[np.argsort(key[keep])]
+                    key, check, doc = key[keep], check[keep].view(np.int64), docs[words.text[at[keep]]]
+                    new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
                     yield pd.DataFrame({
-                        "fingerprint": key[new].view(np.int64), "n": np.diff(new, append=len(key)),
+                        "size": size, "fingerprint": key[new].view(np.int64), "n": np.diff(new, append=len(key)),
                         "low": np.minimum.reduceat(check, new), "high": np.maximum.reduceat(check, new),
                         "doc": np.minimum.reduceat(doc, new)})
 
-    found = texts.select("_text", "_lang", "_doc").mapInPandas(count, "fingerprint long, n long, low long, high long, doc long")
     return reliable_checkpoint(
-        found.groupBy("fingerprint").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
-                                         F.min("doc").alias("doc"))
-        .where(F.col("n") >= least).withColumn("size", F.lit(size)))
+        texts.select("_text", "_lang", "_doc")
+        .mapInPandas(point, "size int, fingerprint long, n long, low long, high long, doc long")
+        .groupBy("size", "fingerprint").agg(F.sum("n").alias("n"), F.min("low").alias("low"),
+                                            F.max("high").alias("high"), F.min("doc").alias("doc"))
+        .where(F.col("n") >= least))
 
 
 def _written(texts: DataFrame, runs: DataFrame, bits: int) -> DataFrame:
@@ -166,7 +188,8 @@ def _written(texts: DataFrame, runs: DataFrame, bits: int) -> DataFrame:
                     rows = pd.DataFrame({"size": size, "fingerprint": key[found].view(np.int64),
                                          "low": check[found].view(np.int64), "at": at[found]})
                     rows = rows.drop_duplicates(["fingerprint", "low"])
-                    yield rows.assign(phrase=[words.phrase(w, size) for w in rows.pop("at")])
+                    if len(rows):
+                        yield rows.assign(phrase=[words.phrase(w, size) for w in rows.pop("at")])
 
     keyed = runs.select("doc").distinct()
     # copies of one text are read once
@@ -189,6 +212,8 @@ def _recounted(texts: DataFrame, mixed: DataFrame, least: int, bits: int) -> Dat
             for size in range(1, LONGEST + 1):
                 for at, key, _ in _runs(words, size, languages, bits):
                     keep = np.flatnonzero(maybe(key))
+                    if not len(keep):
+                        continue
                     rows = pd.DataFrame({"lang": [lang[t] for t in words.text[at[keep]]], "size": size,
                                          "fingerprint": key[keep].view(np.int64),
                                          "phrase": [words.phrase(w, size) for w in at[keep]]})
@@ -211,7 +236,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     levels = [_frequent_runs(texts, 1, least, bits, None)]
     for size in range(2, LONGEST + 1):
         levels.append(_frequent_runs(texts, size, least, bits, levels[-1]))
-    runs = reduce(DataFrame.unionByName, levels)
+    runs = _pointers(texts, reduce(DataFrame.unionByName, levels), least, bits)
     plain, mixed = runs.where("low = high"), runs.where("low != high")
     found = _written(texts, plain, bits)
     if not mixed.isEmpty():
