@@ -17,6 +17,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.session import reliable_checkpoint
+
 #: Short licence notices as they stand in file headers.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -114,7 +116,7 @@ def _runs(texts: DataFrame, text_col: str) -> DataFrame:
     rest = [c for c in texts.columns if c != text_col]
     words = texts.select(*rest, F.regexp_extract_all(F.lower(text_col), F.lit(f"({_TERM})"), 1).alias("_words"))
     return words.select(*rest, F.explode(F.transform("_words", lambda word, i: F.xxhash64(
-        word, F.get("_words", i + 1), F.get("_words", i + 2)))).alias("run")).distinct()
+        word, F.get("_words", i + 1), F.get("_words", i + 2)))).alias("run"))
 
 
 def whole_texts(files: DataFrame, threshold: float = THRESHOLD, path_col: str = "path",
@@ -126,11 +128,12 @@ def whole_texts(files: DataFrame, threshold: float = THRESHOLD, path_col: str =
     """
     known = files.sparkSession.createDataFrame(
         [(i, name, text) for i, (name, text) in enumerate(license_texts())], "at int, license string, text string")
-    runs = _runs(known, "text")
+    runs = _runs(known, "text").distinct()
     sizes = runs.groupBy("at").agg(F.count("*").alias("size"))
     legal = files.where(F.col(text_col).rlike(_LEGAL) & F.col(path_col).isNotNull())
     held = _runs(legal.select(F.col(path_col).alias("_path"), F.col(text_col).alias("_text")), "_text")
-    return (held.join(F.broadcast(runs), "run").groupBy("_path", "at", "license").agg(F.count("*").alias("n"))
+    # few of a file's runs stand in any licence, so the join comes before anything is shuffled
+    return (held.join(F.broadcast(runs), "run").distinct().groupBy("_path", "at", "license").agg(F.count("*").alias("n"))
             .join(F.broadcast(sizes), "at").where(F.col("n") >= threshold * F.col("size"))
             .groupBy("_path").agg(F.max(F.struct((2 * F.col("n") - F.col("size")).alias("lead"), "license",
                                                  (F.col("n") / F.col("size")).alias("similarity"))).alias("best"))
@@ -158,8 +161,9 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, thres
     """
     found = (whole_texts(files, threshold, path_col, text_col).withColumn("whole", F.lit(True))
              .unionByName(notices(files, templates, threshold, path_col, text_col).withColumn("whole", F.lit(False))))
-    own = (found.groupBy("_path").agg(F.max(F.struct("whole", "similarity", "license")).alias("best"))
-           .select("_path", "best.license", "best.similarity"))
+    own = reliable_checkpoint(
+        found.groupBy("_path").agg(F.max(F.struct("whole", "similarity", "license")).alias("best"))
+        .select("_path", "best.license", "best.similarity"))
     folder = parent(F.col("_path"))
     covering = (own.where(F.regexp_extract("_path", "[^/]*$", 0).rlike(LICENCE_FILE))
                 .groupBy(folder.alias("_above"))
