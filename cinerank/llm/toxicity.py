@@ -20,6 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.llm.keyfilter import without_ids
+from cinerank.session import reliable_checkpoint
+
 WORD = re.compile(r"[^\W_]+")
 STEMS = (4, 5)
 #: Labelled rows that the model is fitted on at most; chosen by hash, so the same rows each time.
@@ -55,22 +58,23 @@ def maximal_segments(places: list[int], weights: list[float], gap: float = BASE_
     Only the positively weighted words are given; every other word weighs ``gap`` (negative).
     ``end`` is exclusive.  Segments are disjoint and in order.
     """
-    found: list[list[float]] = []  # start, end, total before, total at end
+    # start, end, total before, total at end, place of the nearest earlier one with a smaller total before
+    found: list[list[float]] = []
     total, at = 0.0, 0
     for place, weight in zip(places, weights):
         before = total + gap * (place - at)
         total, at = before + weight, place + 1
         item = [place, place + 1, before, total]
-        while found:
+        while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= item[2]:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= item[3]:
                 break
             item = [found[j][0], item[1], found[j][2], item[3]]
             del found[j:]
-        found.append(item)
-    return [(int(a), int(b), right - left) for a, b, left, right in found]
+        found.append([*item, j])
+    return [(int(a), int(b), right - left) for a, b, left, right, _ in found]
 
 
 def passages(text: str | None, weights: dict[str, float]) -> tuple[int, list[tuple[int, int, float]]]:
@@ -224,14 +228,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         "n_words", "passages")
 
 
-def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores below 0.5, all columns as they are."""
-    @F.pandas_udf("double")
-    def toxic(texts: pd.Series) -> pd.Series:
-        found = ((n, evidence(n, s, model.decay)) for n, s in (passages(t, model.weights) for t in texts))
-        return pd.Series([probability(n, x, model.logit) for n, x in found], dtype=float)
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose text scores below 0.5, all columns as they are.
 
-    return docs.where(toxic(F.col(text_col)) < 0.5)
+    Only ids and texts are scored; rows are then dropped by id, so one without an id stays.
+    """
+    toxic = score_toxicity(docs, model, id_col, text_col).where("predicted = 1").select(id_col)
+    return without_ids(docs, id_col, reliable_checkpoint(toxic.distinct()))
 
 
 def held_out(id_col: str, folds: int, fold: int):

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -248,6 +249,20 @@ def test_maximal_segments_match_their_definition():
         assert [round(sum(s for *_, s in got), 6)] == [round(sum(sum(weights[i:j]) for i, j in split(0, n)), 6)]
 
 
+def test_many_spaced_insults_take_linear_time():
+    start = time.perf_counter()
+    found = toxicity.maximal_segments(list(range(0, 800_000, 10)), [3.0] * 80_000)
+    assert len(found) == 80_000 and time.perf_counter() - start < 1
+
+
+def test_toxic_rows_leave_whole(spark):
+    # made-up lines
+    model = toxicity.ToxicityModel({"idio": 5.0}, 1.0, (-2.0, 1.0, 0.0))
+    rows = [(1, "what an idiot, idiot, idiot", "x"), (2, "a calm day", "y"), (3, None, None), (None, "calm", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    assert sorted(map(tuple, toxicity.without_toxic(docs, model).collect()), key=repr) == sorted(rows[1:], key=repr)
+
+
 @pytest.mark.parametrize("fit,score,label,share", [
     (toxicity.fit_toxicity, toxicity.score_toxicity, "toxic", 0.9),
     (quality.fit_quality, quality.score_quality, "quality", 0.95)])
