@@ -82,6 +82,30 @@ def account_access_check(spark: SparkSession, base: str) -> DataFrame:
     return _access(spark, base).select("attempt_id", "user_id", "access")
 
 
+ACCESS_AT_SIGN_IN_SQL = """
+WITH b AS (SELECT username, user_id, role, status FROM accounts
+           QUALIFY row_number() OVER (PARTITION BY username ORDER BY user_id) = 1),
+c AS (SELECT l.attempt_id, max(s.change_id) AS change_id
+      FROM login_attempts l JOIN b ON l.username = b.username
+      JOIN status_changes s ON s.user_id = b.user_id AND s.changed_at <= l.attempted_at GROUP BY l.attempt_id),
+r AS (SELECT l.attempt_id, b.user_id, b.role, c.change_id,
+             CASE WHEN c.change_id IS NULL THEN b.status ELSE s.status END AS status
+      FROM login_attempts l LEFT JOIN b ON l.username = b.username
+      LEFT JOIN c ON l.attempt_id = c.attempt_id LEFT JOIN status_changes s ON s.change_id = c.change_id)
+SELECT attempt_id, user_id, change_id, status,
+       CASE WHEN user_id IS NULL THEN 'unknown' WHEN status = 1 THEN 'disabled'
+            WHEN status = 0 AND role = 'user' THEN 'user' WHEN status = 0 THEN 'admin' ELSE 'none' END AS access
+FROM r
+"""
+
+
+def access_at_sign_in(spark: SparkSession, base: str) -> DataFrame:
+    """What each sign-in request's account was allowed at that moment, to find sign-ins while disabled."""
+    t = Tables(spark, base)
+    return (AC.access_at(t.login_attempts, t.accounts, t.status_changes)
+            .select("attempt_id", "user_id", "change_id", "status", "access"))
+
+
 USER_PROFILES_SQL = """
 SELECT user_id, username FROM accounts WHERE user_id IN (SELECT user_id FROM rating_forms)
 """

@@ -16,6 +16,7 @@ CASES = [
     (accounts.register_accounts, accounts.REGISTER_ACCOUNTS_SQL),
     (accounts.apply_status_changes, accounts.APPLY_STATUS_CHANGES_SQL),
     (accounts.account_access_check, accounts.ACCOUNT_ACCESS_CHECK_SQL),
+    (accounts.access_at_sign_in, accounts.ACCESS_AT_SIGN_IN_SQL),
     (accounts.user_profiles, accounts.USER_PROFILES_SQL),
     (accounts.masked_accounts, accounts.MASKED_ACCOUNTS_SQL),
     (accounts.account_pages, accounts.ACCOUNT_PAGES_SQL),
