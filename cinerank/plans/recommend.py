@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import forms as FM
 from cinerank.operators import ratings as R
 from cinerank.operators import recommend as RC
-from cinerank.operators import similar
+from cinerank.operators import intervals, similar
 from cinerank.operators.hits import hit_quality, most_rated_unseen, relevant_items
 from cinerank.operators.model import DEFAULT_BLOCKS, factor_tables, fit_als, grid_search, predict
 from cinerank.operators.scoring import evaluation_summary, top_k_unseen
@@ -47,6 +47,13 @@ def evaluate_best_model(spark: SparkSession, base: str) -> DataFrame:
     return evaluation_summary(test_scored, training)
 
 
+def evaluation_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """The chosen trial's test error, the mean predictor's and the improvement, each with 95 % bounds."""
+    training = _training(spark, base)
+    model = grid_search(_split(training, "train"), _split(training, "validation")).model
+    return intervals.evaluation_intervals(reliable_checkpoint(predict(model, _split(training, "test"))), training)
+
+
 def _recommend(spark: SparkSession, base: str, exclude: str) -> RC.Recommendation:
     t = Tables(spark, base)
     return RC.recommend(t.user_ratings, t.personal_ratings, title_lookup(spark, base),
