@@ -205,37 +205,47 @@ def _candidate_clusters(unique: DataFrame) -> DataFrame:
 
 
 def _cluster_sets(texts: DataFrame, clusters: DataFrame, shingle_words: int) -> DataFrame:
-    """Shingle sets, as bytes, of the documents in a candidate cluster."""
+    """Shingle sets, as bytes, of the documents in a candidate cluster, and in how many parts to compare it."""
     def to_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = batch["_text"].tolist()
             for low, high in slices(rows):
                 part = batch.iloc[low:high]
-                yield pd.DataFrame({"_id": part["_id"], "component": part["component"], "set": [
+                yield pd.DataFrame({"_id": part["_id"], "component": part["component"], "parts": part["parts"], "set": [
                     s.tobytes() for s in shingle_sets(rows[low:high], shingle_words)]})
 
+    parts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     keyed = clusters.withColumn("_hash", F.xxhash64("node"))
     wanted = flag_members(texts.withColumn("_hash", F.xxhash64("_id")), "_hash", key_bitmap(keyed, "_hash"), "_maybe")
     return reliable_checkpoint(
-        wanted.where("_maybe").join(clusters, F.col("_id") == F.col("node")).select("_id", "_text", "component")
-        .mapInPandas(to_sets, "_id long, component long, set binary"))
+        wanted.where("_maybe").join(clusters.join(parts, "component"), F.col("_id") == F.col("node"))
+        .select("_id", "_text", "component", "parts")
+        .mapInPandas(to_sets, "_id long, component long, parts int, set binary"))
 
 
 def _links(members: DataFrame, threshold: int) -> DataFrame:
     """Links (a, b) inside candidate clusters; enough of them to connect every component."""
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        centre = np.zeros(0, np.uint64)
         for batch in batches:
-            shares = []
-            for x, y in zip(batch["set"], batch["centre"]):
-                a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                shares.append((common, len(a) + len(b) - common))
-            yield pd.DataFrame({"_id": batch["_id"], "component": batch["component"],
-                                "common": [c for c, _ in shares], "joint": [j for _, j in shares]})
-
-    centres = members.where("_id = component").select("component", F.col("set").alias("centre"))
+            rows = []
+            for i, component, part, held in zip(batch["_id"], batch["component"], batch["part"], batch["set"]):
+                own = np.frombuffer(held, np.uint64)
+                if i == component:
+                    centre = own.copy()
+                    if part:
+                        continue
+                common = len(np.intersect1d(own, centre, assume_unique=True))
+                rows.append((i, component, common, len(own) + len(centre) - common))
+            yield pd.DataFrame(rows, columns=["_id", "component", "common", "joint"], dtype="int64")
+
+    # each part of a cluster starts with the centre, so its set is not copied to every other row
+    centre = F.col("_id") == F.col("component")
+    part = F.when(centre, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("_id"), F.col("parts")).cast("int")))
     compared = reliable_checkpoint(
-        members.join(centres, "component")
+        members.withColumn("part", F.explode(part)).repartition("component", "part")
+        .sortWithinPartitions("component", "part", ~centre)
         .mapInPandas(compare, "_id long, component long, common long, joint long")
         .withColumn("linked", F.col("common") * 100 >= F.col("joint") * threshold)
         .withColumn("distance", 1 - F.col("common") / F.col("joint")))

@@ -93,27 +93,32 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return _tokenizers[path]
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col: str = "doc_id",
+                     text_col: str = "text", keep_words: bool = True) -> DataFrame:
     """Rows (``id_col``, piece, start, length, ids_crc32): each text's ids and an end token.
 
     Only documents of more than ``capacity`` ids are cut, into full pieces and a rest.  A null or
-    empty text is its end token alone.
+    empty text is its end token alone.  Workers keep the ids of up to a million words for their next
+    task, some 200 MB; without ``keep_words`` they free them, for sessions that go on with other work.
     """
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(tokenizer_path)
-        for batch in batches:
-            texts, ids = [t or "" for t in batch["_text"]], batch["_id"].tolist()
-            rows = []
-            for low, high in slices(texts):
-                for doc, data in zip(ids[low:high], tokenizer.encode(texts[low:high])):
-                    data += end
-                    for piece, at in enumerate(range(0, len(data), 4 * capacity)):
-                        part = data[at:at + 4 * capacity]
-                        rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["_id", "piece", "start", "length", "ids_crc32"])
+        try:
+            for batch in batches:
+                texts, ids = [t or "" for t in batch["_text"]], batch["_id"].tolist()
+                rows = []
+                for low, high in slices(texts):
+                    for doc, data in zip(ids[low:high], tokenizer.encode(texts[low:high])):
+                        data += end
+                        for piece, at in enumerate(range(0, len(data), 4 * capacity)):
+                            part = data[at:at + 4 * capacity]
+                            rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                yield pd.DataFrame(rows, columns=["_id", "piece", "start", "length", "ids_crc32"])
+        finally:
+            if not keep_words:
+                tokenizer.known.clear()
 
     return (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
             .mapInPandas(encode, "_id long, piece int, start long, length long, ids_crc32 long")
@@ -268,10 +273,10 @@ def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "d
     return ranked.mapInPandas(place, f"{fields}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, keep_words: bool = True) -> DataFrame:
     """Tokenize and pack ``docs``; the vocabulary folder defaults to TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_sequences(tokenized_pieces(docs, os.path.join(folder, VOCABULARY)))
+    return pack_sequences(tokenized_pieces(docs, os.path.join(folder, VOCABULARY), keep_words=keep_words))
 
 
 def packed_corpus(spark: SparkSession, base: str) -> DataFrame:
