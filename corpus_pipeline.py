@@ -48,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Tokenize what is left and pack it into training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, keep_words=False)
 
 
 STAGES = [
