@@ -140,10 +140,12 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     @F.pandas_udf("text string, n_sentences long, n_removed long, removed array<struct<start: int, end: int>>")
     def cut_texts(texts: pd.Series, covers: pd.Series) -> pd.DataFrame:
         rows = [cut_text(text, cover) for text, cover in zip(texts, covers)]
+        rows = [row if row[3] else (None, *row[1:]) for row in rows]  # texts that stay whole need not come back
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed", "removed"])
 
     cut = joined.withColumn("_cut", cut_texts(F.col(text_col), F.col("_cover")))
-    return (cut.withColumn(text_col, F.col("_cut.text"))
+    whole = F.size("_cut.removed") == 0
+    return (cut.withColumn(text_col, F.when(whole, F.col(text_col)).otherwise(F.col("_cut.text")))
             .withColumn("repeats", F.col("_cut").dropFields("text")).drop("_cut", "_cover"))
 
 
