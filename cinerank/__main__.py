@@ -16,12 +16,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from cinerank.plans import accounts, catalog, corpus, exports, forms, recommend, titles
+from cinerank.plans import accounts, catalog, corpus, exports, forms, nightly, recommend, titles
 from cinerank.session import build_session
 
 STORING = {"recommend_job": recommend.recommend_job,
            "recommend_after_forms_job": recommend.recommend_after_forms_job}
-MODULES = [accounts, catalog, corpus, exports, forms, recommend, titles]
+MODULES = [accounts, catalog, corpus, exports, forms, nightly, recommend, titles]
 
 
 def jobs() -> dict:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinerank.operators import asking
 from cinerank.operators import catalog as CT
+from cinerank.operators.title_match import match_titles
+from cinerank.plans.titles import TITLE_LOOKUP_CTE, title_lookup
 from cinerank.sources import snapshots
 from cinerank.sources.tables import Tables
 
@@ -241,3 +244,35 @@ FROM rec_results GROUP BY item_id
 def recommendation_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per stored recommended item: how many users got it, rows and mean score."""
     return CT.recommendation_coverage(Tables(spark, base).rec_results)
+
+
+def items_worth_asking(spark: SparkSession, base: str) -> DataFrame:
+    """Twenty items for the rating form, chosen so that most raters know at least four of them."""
+    t = Tables(spark, base)
+    return asking.items_worth_asking(t.user_ratings, t.catalog_entries)
+
+
+MATCH_CATALOG_TITLES_SQL = f"""
+WITH {TITLE_LOOKUP_CTE},
+e AS (SELECT DISTINCT item_id, title,
+             list_distinct(list_transform(regexp_extract_all(title, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda w: lower(w))) AS words
+      FROM catalog_entries),
+t AS (SELECT item_id, title,
+             list_distinct(list_transform(regexp_extract_all(title, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda w: lower(w))) AS words
+      FROM titles),
+p AS (SELECT e.item_id, e.title, t.item_id AS match_id, t.title AS match_title,
+             len(list_intersect(e.words, t.words)) AS common, len(e.words) + len(t.words) - common AS total
+      FROM e JOIN t ON len(e.words) > 0 AND len(t.words) > 0 AND list_has_any(e.words, t.words)),
+m AS (SELECT *, common / total AS similarity FROM p WHERE 5 * common >= 4 * total
+      QUALIFY row_number() OVER (PARTITION BY item_id, title
+                                 ORDER BY common / total DESC, match_id = item_id DESC, match_id) = 1)
+SELECT e.item_id, e.title, t.title AS own_title, CAST(m.match_id AS BIGINT) AS match_id, m.match_title, m.similarity
+FROM e LEFT JOIN t ON e.item_id = t.item_id
+LEFT JOIN m ON e.item_id = m.item_id AND e.title = m.title
+WHERE len(e.words) > 0
+"""
+
+
+def match_catalog_titles(spark: SparkSession, base: str) -> DataFrame:
+    """The title file's most similar title for every catalog item, to find ids that name another item."""
+    return match_titles(Tables(spark, base).catalog_entries, title_lookup(spark, base))

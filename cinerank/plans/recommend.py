@@ -10,7 +10,9 @@ from cinerank.operators import ratings as R
 from cinerank.operators import recommend as RC
 from cinerank.operators import intervals, similar
 from cinerank.operators.hits import hit_quality, most_rated_unseen, relevant_items
+from cinerank.operators.aging import model_aging as age_model
 from cinerank.operators.model import DEFAULT_BLOCKS, factor_tables, fit_als, grid_search, predict
+from cinerank.operators.reasons import recommendation_reasons as find_reasons
 from cinerank.operators.scoring import evaluation_summary, top_k_unseen
 from cinerank.plans.titles import TITLE_LOOKUP_CTE, title_lookup
 from cinerank.session import reliable_checkpoint
@@ -203,3 +205,28 @@ def recommend_all_raters(spark: SparkSession, base: str, k: int = 9) -> DataFram
     ranked = top_k_unseen(model.userFactors, model.itemFactors, raters, titles.select("item_id"),
                           t.user_ratings.select("user_id", "item_id"), k, single_precision=True)
     return RC.titled(ranked.withColumn("score", F.col("score").cast("float")), titles)
+
+
+def recommendation_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """For each of a target's nine best items, the rated items that speak for it most.
+
+    The model is that of :func:`fit_factor_model`; nothing the target rated before is recommended.
+    """
+    t = Tables(spark, base)
+    train = reliable_checkpoint(_split(_training(spark, base), "train"))
+    model = fit_als(train, rank=8, reg=0.1, iterations=10)
+    targets = R.positive_ratings(t.personal_ratings).select("user_id").distinct()
+    titles = reliable_checkpoint(title_lookup(spark, base).select(F.col("item_id").cast("bigint").alias("item_id"), "title"))
+    recs = top_k_unseen(model.userFactors, model.itemFactors, targets, titles,
+                        RC.history_exclusions(targets, t.personal_ratings, t.user_ratings, "all"), 9,
+                        single_precision=True)
+    recs = reliable_checkpoint(recs.withColumn("score", F.col("score").cast("float")))
+    names = titles.select(F.col("item_id").alias("reason_id"), F.col("title").alias("reason_title"))
+    return (find_reasons(recs, train, model.itemFactors).join(names, "reason_id", "left")
+            .select("user_id", "rank", "item_id", "score", "reason_no", "reason_id", "reason_title",
+                    "contribution", "rest"))
+
+
+def model_aging(spark: SparkSession, base: str) -> DataFrame:
+    """How well a model fitted before each year from 2020 to 2024 predicts the years that follow."""
+    return age_model(Tables(spark, base).user_ratings)

@@ -36,6 +36,7 @@ CASES = [
     (catalog.apply_catalog_edits, catalog.APPLY_CATALOG_EDITS_SQL),
     (catalog.enrich_recommendations, catalog.ENRICH_RECOMMENDATIONS_SQL),
     (catalog.shown_result_counts, catalog.SHOWN_RESULT_COUNTS_SQL),
+    (catalog.match_catalog_titles, catalog.MATCH_CATALOG_TITLES_SQL),
     (catalog.recommendation_coverage, catalog.RECOMMENDATION_COVERAGE_SQL),
     (corpus.training_set, corpus.TRAINING_SET_SQL),
     (corpus.known_ratings, corpus.KNOWN_RATINGS_SQL),
