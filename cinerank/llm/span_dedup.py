@@ -2,8 +2,9 @@
 
 A sentence ends at ``.``, ``!``, ``?`` (closing quotes and brackets included) or a line break.
 Sentences of over ``LONG_SENTENCE`` words are also cut after words chosen by their own hash, so a
-repeated passage is cut alike wherever it stands.  From every sentence starts one span: the
-shortest run of at least ``min_sentences`` sentences and ``min_words`` words.
+repeated passage is cut alike wherever it stands.  With every sentence starts one span and one ends: the
+shortest run of at least ``min_sentences`` sentences and ``min_words`` words.  So each sentence of a
+repeated run that is this long is covered, up to the last.
 
 Passages that start or end inside sentences, or have none, are found by spans of ``RUN_WORDS`` words:
 of every ``RUN_WINDOW`` neighbouring ones, the one with the smallest hash.  Any two equal runs of
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm.keyfilter import BITS, bitmap_bytes, key_bitmap, members, split_by_ids
-from cinerank.llm.words import RunHashes, Words, slices, split_words
+from cinerank.llm.words import RunHashes, Words, bound_batches, slices, split_words
 from cinerank.session import reliable_checkpoint
 
 MIN_WORDS = 25
@@ -79,7 +80,12 @@ def spans(words: Words, min_sentences: int, min_words: int) -> tuple[np.ndarray,
     i = np.arange(len(ends))
     last = np.maximum(i + min_sentences - 1, np.searchsorted(ends, starts + min_words))
     whole = (last < len(ends)) & (text[np.minimum(last, len(ends) - 1)] == text) if len(ends) else i.astype(bool)
-    start, end = starts[i[whole]], ends[last[whole]]
+    begin = np.minimum(i - min_sentences + 1, np.searchsorted(starts, ends - min_words, side="right") - 1)
+    back = (begin >= 0) & (text[np.maximum(begin, 0)] == text)
+    back[back] = last[begin[back]] != i[back]  # otherwise the span that starts there is the same
+    start = np.concatenate([starts[i[whole]], starts[begin[back]]])
+    end = np.concatenate([ends[last[whole]], ends[back]])
+    whole = np.concatenate([i[whole], i[back]])
     hashes, size = RunHashes(words.hashes), max(RUN_WORDS, min_words)
     run, run_hash = word_runs(words, hashes, size)
     return (np.concatenate([text[whole], np.searchsorted(words.first, run, side="right") - 1]),
@@ -88,18 +94,23 @@ def spans(words: Words, min_sentences: int, min_words: int) -> tuple[np.ndarray,
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with ``text_col`` cut, and a struct column ``repeats`` that says what was cut.
+                          min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS,
+                          repeats_col: str = "repeats") -> DataFrame:
+    """``docs`` with ``text_col`` cut, and a struct column ``repeats_col`` that says what was cut.
 
-    ``repeats`` has n_sentences, n_removed (whole sentences), and removed: the removed character
-    ranges of the old text as (start, end), which may be parts of sentences.  A text keeps its exact characters outside them; null and empty texts
-    stay as they are.  Ids are unique integers.
+    It has n_sentences, n_removed (whole sentences), and removed: the removed character ranges of the
+    old text as (start, end), which may be parts of sentences.  A text keeps its exact characters outside
+    them; null and empty texts stay as they are.  Ids are unique integers.  ``ValueError`` if ``docs`` has
+    a column called ``repeats_col``.
 
     The first scan counts span hashes; the second emits only spans whose hash may repeat, as a
     fixed-size bitmap tells, and an exact aggregate finds each one's first place.  A passage in a
     third of all documents is one row per task in both aggregates, and its join is split by
     adaptive execution.
     """
+    if repeats_col.lower() in [name.lower() for name in docs.columns]:
+        raise ValueError(f"there is a column {repeats_col!r} already; choose another repeats_col")
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
 
     def hashes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,7 +157,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     cut = joined.withColumn("_cut", cut_texts(F.col(text_col), F.col("_cover")))
     whole = F.size("_cut.removed") == 0
     return (cut.withColumn(text_col, F.when(whole, F.col(text_col)).otherwise(F.col("_cut.text")))
-            .withColumn("repeats", F.col("_cut").dropFields("text")).drop("_cut", "_cover"))
+            .withColumn(repeats_col, F.col("_cut").dropFields("text")).drop("_cut", "_cover"))
 
 
 def cut_text(text: str | None, cover: list[dict] | None) -> tuple[str | None, int, int, list[dict]]:
@@ -176,5 +187,5 @@ def cut_text(text: str | None, cover: list[dict] | None) -> tuple[str | None, in
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Per document: sentences in all and removed, the removed ranges, and a digest of the rest."""
-    cut = remove_repeated_spans(spark.read.parquet(f"{base}/documents.parquet"))
+    cut = remove_repeated_spans(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"))
     return cut.select("doc_id", "repeats.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

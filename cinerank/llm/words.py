@@ -10,7 +10,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
 
+BATCH_BYTES = 8 << 20
+_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
@@ -86,3 +89,12 @@ def slices(texts: list[str | None], size: int = 1 << 20) -> Iterator[tuple[int,
             low, total = i + 1, 0
     if low < len(texts):
         yield low, len(texts)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of ``BATCH_BYTES``, unless the session sets a bound.
+
+    Without one a batch is 10,000 rows, however long their texts are.
+    """
+    if spark.conf.get(_BATCH_KEY, None) is None:
+        spark.conf.set(_BATCH_KEY, BATCH_BYTES)

@@ -111,6 +111,29 @@ def test_repeated_passages(docs, texts):
         assert left == (row["text"] or "") and row["kept"] == "own"
 
 
+def test_every_sentence_of_a_repeated_run_is_covered():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        sizes = rng.integers(1, 16, rng.integers(3, 9))
+        if sizes.sum() < 25:
+            continue
+        run = " ".join(" ".join(f"w{rng.integers(10**9)}" for _ in range(n)) + "." for n in sizes)
+        texts = [f"{a} starts here. {run} {a} ends it all." for a in ("one", "another")]
+        text, start, end, span = span_dedup.spans(span_dedup.split_words(texts), 3, 25)
+        shared = np.isin(span, span[text == 0]) & (text == 1)
+        first = len(texts[0].split())
+        covered = set().union(*(range(a - first, b - first) for a, b in zip(start[shared], end[shared])))
+        assert covered >= set(range(3, 3 + int(sizes.sum())))
+
+
+def test_passages_keep_a_column_called_repeats(spark):
+    docs = spark.createDataFrame([(1, "a b.", 7)], "doc_id long, text string, repeats int")
+    with pytest.raises(ValueError):
+        span_dedup.remove_repeated_spans(docs)
+    row = span_dedup.remove_repeated_spans(docs, repeats_col="cut").first()
+    assert (row["repeats"], row["cut"]["n_sentences"]) == (7, 1)
+
+
 def test_every_fifty_word_passage_shares_a_span():
     rng = random.Random(8)
     for i in range(300):
