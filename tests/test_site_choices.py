@@ -94,7 +94,7 @@ def test_model_aging_counts(spark):
              (99, 3, 2.0, start + year + 5), (1, 1, float("nan"), start + 5), (1, 1, 3.0, None), (1, 1, float("inf"), start)]
     corpus = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
     got = {(r["cutoff"], r["test_year"]): r for r in model_aging(corpus, range(2018, 2022)).collect()}
-    assert len(got) == 10
+    assert len(got) == 10 and {type(n) for r in got.values() for n in r[2:5]} == {int}
     assert (got[2018, 2019]["n_train"], got[2018, 2019]["n_cold"], got[2018, 2019]["model_rmse"]) == (0, 48, None)
     assert [got[2020, 2020][c] for c in ("n_train", "n_test", "n_cold")] == [48, 2, 1]
     assert [got[2021, 2021][c] for c in ("n_train", "n_test", "n_cold")] == [50, 2, 0]
