@@ -1,10 +1,11 @@
 """Licences of files: whole licence texts and headers, notice lines, then directory inheritance.
 
-A file has the licence of which it holds most runs of three words, so comment marks, line breaks and
-names of holders don't matter.  Files without a whole text or header are searched for notice lines.
-Lines that could match a template are compared with all templates by the cosine of sparse TF-IDF
-vectors.  A file named like a licence file also covers its directory; files without a notice of
-their own inherit from the nearest ancestor directory that has one.  Only DataFrame functions run.
+Everything is compared by the cosine of sparse TF-IDF vectors.  The terms of whole texts and headers
+are runs of three words, and only those of the licence count, so comment marks, names of holders and the
+code around a header don't matter.  Files without a whole text or header are searched for notice lines,
+whose terms are single words.  A file named like a licence file also covers its directory; files without
+a notice of their own inherit from the nearest ancestor directory that has one.  Only DataFrame
+functions run.
 """
 
 from __future__ import annotations
@@ -32,17 +33,16 @@ TEMPLATES = {
 }
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)(\..*)?$"
 THRESHOLD = 0.7
+WHOLE_THRESHOLD = 0.85
+#: The full text of AGPL-3.0 is that of GPL-3.0 but for one section; its title tells it apart.
+AGPL_TITLE = r"(?i)gnu\s+affero\s+general\s+public\s+licen[cs]e\W+version\s+3"
 _TERM = "[a-z0-9]+"
 #: Every licence text and standard header speaks of one of these, mostly many times.
 _LEGAL = "(?i)licen[cs]e|warrant|liab"
 
 
 def license_texts() -> list[tuple[str, str]]:
-    """Names and words of the known licences: full texts and, for some, the standard file header.
-
-    They serve for comparison only; that of AGPL-3.0 leaves out the preamble, which hardly tells it
-    from GPL-3.0.
-    """
+    """Names and words of the known licences: full texts and, for some, the standard file header."""
     folder = Path(__file__).with_name("license_texts")
     return [(path.name.removesuffix(".txt").removesuffix(".header"), path.read_text("utf-8"))
             for path in sorted(folder.glob("*.txt"))]
@@ -91,10 +91,12 @@ def notices(files: DataFrame, templates: dict[str, str] = TEMPLATES, threshold:
         "license string, term string, weight double, rarity double")
     hint = rf"(?i)(?<![a-z0-9])(?:{'|'.join(needed_terms(vectors, threshold))})(?![a-z0-9])"
     lines = (files.where(F.col(text_col).rlike(hint))
-             .select(F.col(path_col).alias("_path"), F.explode(F.filter(
-                 F.split(text_col, "[\r\n]+"), lambda line: line.rlike(hint))).alias("_line"))
-             .where("_path IS NOT NULL").distinct()
-             .select("_path", F.xxhash64("_line").alias("_at"),
+             .select(F.col(path_col).alias("_path"), F.explode(F.array_distinct(F.filter(
+                 F.split(text_col, "[\r\n]+"), lambda line: line.rlike(hint)))).alias("_line"))
+             .where("_path IS NOT NULL").withColumn("_at", F.xxhash64("_line"))
+             # lines move once, before they become words; a line of repeated rows keeps its cosine
+             .repartition("_path", "_at")
+             .select("_path", "_at",
                      F.explode(F.regexp_extract_all(F.lower("_line"), F.lit(f"({_TERM})"), 1)).alias("term"))
              .groupBy("_path", "_at", "term").agg(F.count("*").alias("n")))
     terms = F.broadcast(table.select("term", "rarity").distinct())  # a few words for each template
@@ -119,24 +121,32 @@ def _runs(texts: DataFrame, text_col: str) -> DataFrame:
         word, F.get("_words", i + 1), F.get("_words", i + 2)))).alias("run"))
 
 
-def whole_texts(files: DataFrame, threshold: float = THRESHOLD, path_col: str = "path",
+def whole_texts(files: DataFrame, threshold: float = WHOLE_THRESHOLD, path_col: str = "path",
                 text_col: str = "text") -> DataFrame:
-    """The licence text or header that each file holds at least ``threshold`` of: _path, license, similarity.
+    """The licence text or header that each file comes within ``threshold`` of: _path, license, similarity.
 
-    Of several, the one with most found and fewest missing runs of words counts, so a longer licence
-    wins over a shorter one that it contains.
+    Of several, the one with most weight found and least missing counts, so a longer licence wins over
+    a shorter one that it contains.
     """
-    known = files.sparkSession.createDataFrame(
-        [(i, name, text) for i, (name, text) in enumerate(license_texts())], "at int, license string, text string")
-    runs = _runs(known, "text").distinct()
-    sizes = runs.groupBy("at").agg(F.count("*").alias("size"))
+    known = license_texts()
+    runs = _runs(files.sparkSession.createDataFrame(
+        [(i, name, text) for i, (name, text) in enumerate(known)], "at int, license string, text string"), "text").distinct()
+    rarity = runs.groupBy("run").agg((F.log((1 + len(known)) / (1 + F.count("*"))) + 1).alias("rarity"))
+    runs = runs.join(rarity, "run").withColumn("weight", F.col("rarity") ** 2).drop("rarity")
+    sizes = runs.groupBy("at").agg(F.sum("weight").alias("size"))
     legal = files.where(F.col(text_col).rlike(_LEGAL) & F.col(path_col).isNotNull())
-    held = _runs(legal.select(F.col(path_col).alias("_path"), F.col(text_col).alias("_text")), "_text")
+    held = _runs(legal.select(F.col(path_col).alias("_path"), F.col(text_col).alias("_text"),
+                              F.col(text_col).rlike(AGPL_TITLE).alias("affero")), "_text")
     # few of a file's runs stand in any licence, so the join comes before anything is shuffled
-    return (held.join(F.broadcast(runs), "run").distinct().groupBy("_path", "at", "license").agg(F.count("*").alias("n"))
-            .join(F.broadcast(sizes), "at").where(F.col("n") >= threshold * F.col("size"))
-            .groupBy("_path").agg(F.max(F.struct((2 * F.col("n") - F.col("size")).alias("lead"), "license",
-                                                 (F.col("n") / F.col("size")).alias("similarity"))).alias("best"))
+    affero = F.max("affero").alias("affero")
+    held = (held.join(F.broadcast(runs), "run").groupBy("_path", "at", "license", "run", "weight").agg(affero)
+            .groupBy("_path", "at", "license").agg(F.sum("weight").alias("found"), affero))
+    name = F.when(F.col("affero") & (F.col("license") == "GPL-3.0"), "AGPL-3.0").otherwise(F.col("license"))
+    # each run counts once, so the dot product is the weight found, which is also the file's squared length
+    return (held.join(F.broadcast(sizes), "at").withColumn("similarity", F.sqrt(F.col("found") / F.col("size")))
+            .where(F.col("similarity") >= threshold)
+            .groupBy("_path").agg(F.max(F.struct((2 * F.col("found") - F.col("size")).alias("lead"),
+                                                 name.alias("license"), "similarity")).alias("best"))
             .select("_path", "best.license", "best.similarity"))
 
 
@@ -159,7 +169,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, thres
     left out.  Directories are few next to files, so inheritance is settled between directories
     and then joined to files.
     """
-    found = (whole_texts(files, threshold, path_col, text_col).withColumn("whole", F.lit(True))
+    found = (whole_texts(files, path_col=path_col, text_col=text_col).withColumn("whole", F.lit(True))
              .unionByName(notices(files, templates, threshold, path_col, text_col).withColumn("whole", F.lit(False))))
     own = reliable_checkpoint(
         found.groupBy("_path").agg(F.max(F.struct("whole", "similarity", "license")).alias("best"))

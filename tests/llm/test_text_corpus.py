@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cinerank.llm import exact_dedup, jaccard_join, licenses, packing, pieces, quality, span_dedup
-from cinerank.llm import suffix_dedup, toxicity, vector_search
+from cinerank.llm import suffix_dedup, toxicity, vector_search, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, n long, piece string"
 
@@ -250,10 +252,36 @@ def test_whole_licence_texts_and_headers(spark):
     known = licenses.license_texts()
     rows = [(f"{i}/COPYING", "Copyright 2020 Some Holder\n\n" + text) for i, (_, text) in enumerate(known)]
     rows += [(f"{i}/code.py", "x = 1") for i in range(len(known))] + [("a.py", MIT_HEADER + "x = 1\n" * 500)]
+    gpl = max((text for name, text in known if name == "GPL-3.0"), key=len)
+    rows += [("b.py", "# GNU AFFERO GENERAL PUBLIC LICENSE\n#   Version 3, 19 November 2007\n" + gpl),
+             ("c.py", gpl[:len(gpl) // 3])] + [("d.py", text) for text in (MIT_HEADER, MIT_HEADER, "x = 1")]
     files = spark.createDataFrame(rows, "path string, text string")
     got = {r["path"]: r["license"] for r in licenses.scan_licenses(files).collect()}
     wanted = {f"{i}/{name}": licence for i, (licence, _) in enumerate(known) for name in ("COPYING", "code.py")}
-    assert got == wanted | {"a.py": "MIT"}
+    assert got == wanted | {"a.py": "MIT", "b.py": "AGPL-3.0", "c.py": None, "d.py": "MIT"}
+
+
+def test_licence_similarity_is_the_cosine_of_all_terms(spark):
+    known = [(name, re.findall("[a-z0-9]+", text.lower())) for name, text in licenses.license_texts()]
+    known = [(name, {tuple(w[i:i + 3]) for i in range(len(w))}) for name, w in known]
+    held_by = Counter(run for _, runs in known for run in runs)
+    rarity = {run: math.log((1 + len(known)) / (1 + n)) + 1 for run, n in held_by.items()}
+    text = MIT_HEADER.replace("distribute", "hand out") + "int x;\n"
+    terms = re.findall("[a-z0-9]+", text.lower())
+    own = {tuple(terms[i:i + 3]) for i in range(len(terms))}
+    best = max(math.sqrt(sum(rarity[r] ** 2 for r in runs & own) / sum(rarity[r] ** 2 for r in runs)) for _, runs in known)
+    files = spark.createDataFrame([("a.c", text)], "path string, text string")
+    (row,) = licenses.whole_texts(files).collect()
+    assert row["license"] == "MIT" and row["similarity"] == pytest.approx(best)
+
+
+def test_words_hash_alike_wherever_a_text_is_cut(monkeypatch):
+    texts = ["One two  three\n" * 50, None, "", "x" * 300 + " two", " Two\tone"]
+    whole = words.split_words(texts)
+    monkeypatch.setattr(words, "HASHED_BYTES", 16)
+    cut = words.split_words(texts)
+    assert len(whole.hashes) == 154 and (whole.hashes == cut.hashes).all()
+    assert whole.hashes[1] == whole.hashes[151] == whole.hashes[152]
 
 
 def test_maximal_segments_match_their_definition():
