@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 BATCH_BYTES = 8 << 20
+HASHED_BYTES = 1 << 20
 _BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -24,15 +25,17 @@ _powers = np.ones((2, 1), np.uint64)
 
 
 def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base, and of its inverse, modulo 2**64."""
+    """The first ``n`` powers of the hash base, and of its inverse, modulo 2**64; kept unless there are many."""
     global _powers
-    if _powers.shape[1] < n:
-        size = max(n, 1 << 16)
-        fresh = np.empty((2, size), np.uint64)
-        fresh[:, 0] = 1
-        fresh[0, 1:], fresh[1, 1:] = _BASE, _BASE_INVERSE
-        _powers = np.multiply.accumulate(fresh, axis=1)
-    return _powers[:, :n]
+    if _powers.shape[1] >= n:
+        return _powers[:, :n]
+    fresh = np.empty((2, max(n, 1 << 16)), np.uint64)
+    fresh[:, 0] = 1
+    fresh[0, 1:], fresh[1, 1:] = _BASE, _BASE_INVERSE
+    np.multiply.accumulate(fresh, axis=1, out=fresh)
+    if n <= 2 * HASHED_BYTES:
+        _powers = fresh
+    return fresh[:, :n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -75,7 +78,14 @@ def split_words(texts: list[str | None]) -> Words:
     before = np.concatenate([[True], space[:-1]]) if len(space) else space
     start = np.flatnonzero(~space & before)
     end = np.flatnonzero(space & ~before)
-    hashes = RunHashes(_LOWER[buffer])(start, end)
+    hashes = np.empty(len(start), np.uint64)
+    at = 0
+    while at < len(start):  # a stretch at a time: running sums take many times the memory of the text
+        after = max(at + 1, int(np.searchsorted(end, start[at] + HASHED_BYTES, side="right")))
+        low = start[at]
+        run = RunHashes(_LOWER[buffer[low:end[after - 1]]])
+        hashes[at:after] = run(start[at:after] - low, end[at:after] - low)
+        at = after
     return Words(buffer, begin, start, end, hashes, np.searchsorted(start, begin))
 
 
