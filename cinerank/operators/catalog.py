@@ -152,14 +152,17 @@ def assign_item_ids(catalog: DataFrame, edits: DataFrame) -> DataFrame:
 def add_items(catalog: DataFrame, listings: DataFrame, new: DataFrame,
               created_at: Column | str = "edited_at",
               listing_ids_above: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append new items (with item ids already assigned) to the catalog and the listing feed.
+    """Append new items, numbered by ``assign_item_ids``, to the catalog and the listing feed.
 
-    Listings get consecutive ids in ``edit_id`` order above the maximum of
-    ``listing_ids_above`` (default: ``listings``) and their creation time from ``created_at``.
+    Their item ids are consecutive, so listings take the same order: consecutive ids above the
+    maximum of ``listing_ids_above`` (default: ``listings``), without numbering the items again.
+    ``created_at`` gives their creation time.
     """
     made = F.col(created_at) if isinstance(created_at, str) else created_at
     above = listings if listing_ids_above is None else listing_ids_above
-    listed = (assign_ids(above, new, "listing_id", [F.col("edit_id").asc()])
+    last = F.coalesce(above.agg(F.max("listing_id")).scalar(), F.lit(0))
+    place = F.col("item_id") - new.agg(F.min("item_id")).scalar() + 1
+    listed = (new.withColumn("listing_id", (last + place).cast("bigint"))
               .withColumn("created_at", made).select(*LISTING_COLUMNS))
     return (catalog.select(*CATALOG_COLUMNS).unionByName(new.select(*CATALOG_COLUMNS)),
             listings.select(*LISTING_COLUMNS).unionByName(listed))

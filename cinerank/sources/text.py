@@ -96,22 +96,47 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _loaded_names(spark: SparkSession, table: str) -> set[str]:
+    """Names of the source files whose ratings ``table`` holds, from the record kept beside its data.
+
+    The record says which names each data file holds.  Only data files that it lacks are scanned,
+    then added to it, so it is complete again after a run that ended between the two writes.
+    """
+    if not _exists(spark, f"{table}/_SUCCESS"):
+        return set()
+    record = f"{table}/_loaded/names"  # Spark skips folders with an underscore when it reads the table
+    schema = "data_file string, file_name string"
+    known = []
+    if _exists(spark, f"{record}/_SUCCESS"):
+        known = spark.read.schema(schema).parquet(record).collect()
+    covered = {row["data_file"] for row in known}
+    fresh = [p for p in list_files(spark, table) if p.rsplit("/", 1)[-1] not in covered]
+    if fresh:
+        found = (spark.read.schema("file_name string").parquet(*fresh)
+                 .select(F.col("_metadata.file_name").alias("data_file"), "file_name").distinct().collect())
+        if found:
+            spark.createDataFrame(found, schema).coalesce(1).write.mode("append").parquet(record)
+        known += found
+    return {row["file_name"] for row in known}
+
+
 def ingest_folder(spark: SparkSession, src: str, dest: str) -> int:
     """Append the ratings of files in ``src`` not loaded before to the Parquet table ``dest``.
 
     Each row records its ``file_name``, and the names already loaded are those the table holds,
-    so a write that failed half-way leaves its files to be loaded by the next run.  A file
+    so a write that failed half-way leaves its files to be loaded by the next run.  They are also
+    kept in a small record inside ``dest``, so a run without new files reads no ratings.  A file
     without ratings is looked at again each time and adds nothing.  A file name is loaded once; a
     second run over an unchanged folder adds nothing.  Subfolders are not read, and source files
     are never modified, moved or removed.  Only file names pass through the driver.  Returns the
     number of files loaded by this run.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dest)
-    loaded = set()
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{dest}/_SUCCESS")):
-        names = spark.read.parquet(dest).select("file_name").distinct()
-        loaded = {row["file_name"] for row in names.toLocalIterator()}
+    loaded = _loaded_names(spark, dest)
     new = [p for p in list_files(spark, src) if p.rsplit("/", 1)[-1] not in loaded]
     if not new:
         return 0
@@ -119,4 +144,5 @@ def ingest_folder(spark: SparkSession, src: str, dest: str) -> int:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     rows = read_rating_text(spark, new).select("*", name.alias("file_name"))
     rows.write.mode("append").parquet(dest)
+    _loaded_names(spark, dest)
     return len(new)

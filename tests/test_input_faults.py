@@ -40,6 +40,33 @@ def test_aborted_write_is_loaded_by_the_next_run(spark, tmp_path):
     assert spark.read.parquet(dest).count() == 2
 
 
+def test_run_without_new_files_reads_no_ratings(spark, tmp_path):
+    src, dest = _folder(spark, tmp_path)
+    (tmp_path / "one.txt").write_text("1::1::3.0::10\n")
+    assert text.ingest_folder(spark, src, dest) == 1
+    (part,) = [p.rsplit("/", 1)[-1] for p in text.list_files(spark, dest)]
+    scanned = []
+    read = text.F.col
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(text.F, "col", lambda name: scanned.append(name) or read(name))
+        assert text.ingest_folder(spark, src, dest) == 0
+    assert not scanned
+    record = spark.read.parquet(f"{dest}/_loaded/names").collect()
+    assert [(r["data_file"], r["file_name"]) for r in record] == [(part, "one.txt")]
+
+
+def test_run_that_ends_before_its_record_is_not_repeated(spark, tmp_path, monkeypatch):
+    src, dest = _folder(spark, tmp_path)
+    (tmp_path / "one.txt").write_text("1::1::3.0::10\n")
+    with monkeypatch.context() as patch:
+        patch.setattr(text, "_loaded_names", lambda *_: set())
+        assert text.ingest_folder(spark, src, dest) == 1
+    assert text.ingest_folder(spark, src, dest) == 0
+    (tmp_path / "two.txt").write_text("2::1::3.0::10\n")
+    assert text.ingest_folder(spark, src, dest) == 1
+    assert sorted(r["user_id"] for r in spark.read.parquet(dest).collect()) == [1, 2]
+
+
 def test_malformed_line_fails_whatever_is_read(spark, tmp_path):
     (tmp_path / "r.txt").write_text("1::1::3::10\nx::1::3::10\n")
     for read in (lambda df: df.count(), lambda df: df.select("rating").collect()):
