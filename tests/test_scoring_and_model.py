@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from cinerank.operators import recommend as RC
 from cinerank.operators.model import fit_als, grid_search
 from cinerank.operators.scoring import predict_pairs, top_k_unseen
 from cinerank.plans.titles import title_lookup
+from cinerank.session import release_finished
 from cinerank.sources.tables import RATINGS, Tables
 
 
@@ -178,3 +180,16 @@ def test_all_raters_recommendations_obey_the_laws(spark):
         recs.sort(key=lambda r: r["rank"])
         assert [r["rank"] for r in recs] == list(range(1, len(recs) + 1)) and len(recs) <= 9
         assert all(a["score"] >= b["score"] for a, b in zip(recs, recs[1:]))
+
+
+def test_tuning_leaves_no_shuffles_of_earlier_iterations_behind(spark):
+    rows = [(u, i, float((u * i) % 5 + 1)) for u in range(1, 30) for i in range(1, 20) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    kept = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    release_finished(spark)
+    time.sleep(2)
+    before = kept.size()
+    grid = grid_search(ratings, ratings, ranks=(2,), regs=(0.1, 1.0, 2.0), iterations=(9,), blocks=2)
+    time.sleep(2)
+    assert grid.chosen["trial_no"] == 1
+    assert kept.size() - before < 18  # one fit of nine iterations makes more than this
