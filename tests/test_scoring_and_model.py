@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinerank.operators import model as M
 from cinerank.operators import ratings as R
 from cinerank.operators import recommend as RC
 from cinerank.operators.model import fit_als, grid_search
@@ -193,3 +194,9 @@ def test_tuning_leaves_no_shuffles_of_earlier_iterations_behind(spark):
     time.sleep(2)
     assert grid.chosen["trial_no"] == 1
     assert kept.size() - before < 18  # one fit of nine iterations makes more than this
+
+
+def test_more_ratings_than_blocks_hold_make_more_blocks(spark, monkeypatch):
+    train = _low_rank_ratings(spark)
+    monkeypatch.setattr(M, "BLOCK_RATINGS", 100)
+    assert fit_als(train, rank=2, iterations=1, blocks=2).userFactors.rdd.getNumPartitions() == 5
