@@ -191,7 +191,9 @@ def test_tuning_leaves_no_shuffles_of_earlier_iterations_behind(spark):
     time.sleep(2)
     before = kept.size()
     grid = grid_search(ratings, ratings, ranks=(2,), regs=(0.1, 1.0, 2.0), iterations=(9,), blocks=2)
-    time.sleep(2)
+    until = time.monotonic() + 40
+    while kept.size() - before >= 18 and time.monotonic() < until:  # Spark deletes in the background
+        time.sleep(1)
     assert grid.chosen["trial_no"] == 1
     assert kept.size() - before < 18  # one fit of nine iterations makes more than this
 
