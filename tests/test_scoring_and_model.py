@@ -198,6 +198,15 @@ def test_tuning_leaves_no_shuffles_of_earlier_iterations_behind(spark):
     assert kept.size() - before < 18  # one fit of nine iterations makes more than this
 
 
+def test_the_chosen_model_keeps_no_shuffle_of_its_fit(spark):
+    train = _low_rank_ratings(spark)
+    grid = grid_search(train, train, ranks=(2,), regs=(0.1,), iterations=(3,), blocks=2)
+    same = fit_als(train, rank=2, iterations=3, blocks=2)
+    for kept, fitted in ((grid.model.userFactors, same.userFactors), (grid.model.itemFactors, same.itemFactors)):
+        assert sorted(kept.collect()) == sorted(fitted.collect())
+        assert "Shuffled" not in kept.rdd.toDebugString().decode()
+
+
 def test_more_ratings_than_blocks_hold_make_more_blocks(spark, monkeypatch):
     train = _low_rank_ratings(spark)
     monkeypatch.setattr(M, "BLOCK_RATINGS", 100)
