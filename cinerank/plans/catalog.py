@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import asking
 from cinerank.operators import catalog as CT
+from cinerank.operators.arrivals import arrivals_by_people
 from cinerank.operators.title_match import match_titles
 from cinerank.plans.titles import TITLE_LOOKUP_CTE, title_lookup
 from cinerank.sources import snapshots
@@ -53,8 +54,8 @@ def personal_new_arrivals(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     columns = ["user_id", "item_id", "rating"]
     ratings = t.user_ratings.select(*columns).unionByName(t.personal_ratings.select(*columns))
-    return CT.arrivals_by_people(ratings, t.catalog_entries,
-                                 CT.recent_listings(t.listing_feed, AS_OF, RECENT_DAYS))
+    return arrivals_by_people(ratings, t.catalog_entries,
+                              CT.recent_listings(t.listing_feed, AS_OF, RECENT_DAYS))
 
 
 NEW_ARRIVALS_FEED_SQL = """
