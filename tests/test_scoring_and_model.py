@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import time
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cinerank.operators import model as M
 from cinerank.operators import ratings as R
 from cinerank.operators import recommend as RC
 from cinerank.operators.model import fit_als, grid_search
-from cinerank.operators.scoring import predict_pairs, top_k_unseen
+from cinerank.operators.scoring import _top_k_block, predict_pairs, top_k_unseen
 from cinerank.plans.titles import title_lookup
 from cinerank.session import release_finished
 from cinerank.sources.tables import RATINGS, Tables
@@ -211,3 +213,17 @@ def test_more_ratings_than_blocks_hold_make_more_blocks(spark, monkeypatch):
     train = _low_rank_ratings(spark)
     monkeypatch.setattr(M, "BLOCK_RATINGS", 100)
     assert fit_als(train, rank=2, iterations=1, blocks=2).userFactors.rdd.getNumPartitions() == 5
+
+
+def test_exclusions_are_looked_up_a_chunk_of_users_at_a_time():
+    users, items = range(200), np.arange(2000)
+    factors = pd.DataFrame({"user_id": users, "features": [[1.0]] * 200, "excluded": None})
+    excluded = pd.DataFrame({"user_id": users, "features": None, "excluded": [items[u:u + 1800] for u in users]})
+    rows = pd.concat([factors, excluded], ignore_index=True)
+    candidates = pd.DataFrame({"item_id": items, "features": [[float(i)] for i in items]})
+    tracemalloc.start()
+    best = _top_k_block(1, 10, False)(rows, candidates)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert best["item_id"].tolist() == [1999] * 200
+    assert peak < 4 << 20  # 360,000 exclusions as rows and columns take more
