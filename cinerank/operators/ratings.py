@@ -116,22 +116,26 @@ def baseline_rmse(training: DataFrame) -> DataFrame:
 
 
 def cold_start_report(training: DataFrame) -> DataFrame:
-    """Validation and test rows the model cannot score: user or item absent from train."""
+    """Validation and test rows the model cannot score: user or item absent from train.
+
+    Rows meet the users without train rows, who are few, and are counted per item before they meet
+    the train items, so a task need not sort them.
+    """
     train = training.where(F.col("split") == "train")
-    train_users = train.select("user_id").distinct().withColumn("_warm_user", F.lit(True))
+    cold_users = (training.groupBy("user_id").agg(F.count_if(F.col("split") == "train").alias("_n_train"))
+                  .where(F.col("_n_train") == 0).hint("rebalance", "user_id"))  # known to be few before the join
     train_items = train.select("item_id").distinct().withColumn("_warm_item", F.lit(True))
-    held_out = (training.where(F.col("split") != "train").select("split", "user_id", "item_id")
-                .join(train_users, "user_id", "left").join(train_items, "item_id", "left")
-                .select("split",
-                        F.col("_warm_user").isNull().alias("cu"),
-                        F.col("_warm_item").isNull().alias("ci")))
+    by_item = (training.where(F.col("split") != "train")
+               .select((F.col("split") == "test").alias("test"), "user_id", "item_id")
+               .join(cold_users, "user_id", "left")
+               .groupBy("test", "item_id", (F.col("_n_train").isNotNull() | F.col("user_id").isNull()).alias("cu"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    held_out = by_item.join(train_items, "item_id", "left").withColumn("ci", F.col("_warm_item").isNull())
     aggs = []
-    for s in ("validation", "test"):
-        in_s = F.col("split") == s
-        aggs += [F.count_if(in_s).alias(f"{s}_n"),
-                 F.count_if(in_s & F.col("cu")).alias(f"{s}_u"),
-                 F.count_if(in_s & F.col("ci")).alias(f"{s}_i"),
-                 F.count_if(in_s & (F.col("cu") | F.col("ci"))).alias(f"{s}_a")]
+    for s, in_s in (("validation", ~F.col("test")), ("test", F.col("test"))):
+        for name, cond in (("n", in_s), ("u", in_s & F.col("cu")), ("i", in_s & F.col("ci")),
+                           ("a", in_s & (F.col("cu") | F.col("ci")))):
+            aggs.append(F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint").alias(f"{s}_{name}"))
     return held_out.agg(*aggs).selectExpr(
         "stack(2, 'validation', validation_n, validation_u, validation_i, validation_a, "
         "'test', test_n, test_u, test_i, test_a) "

@@ -400,3 +400,20 @@ def test_literal_id_lists_select_and_delete(spark):
     table = ratings_df(spark, [(1, 1, 1.0, 1), (2, 1, 1.0, 1), (3, 1, 1.0, 1)])
     assert sorted(r["user_id"] for r in FM.rows_for_users(table, [1, 3]).collect()) == [1, 3]
     assert [r["user_id"] for r in FM.delete_by_key(table, [1, 3, 99]).collect()] == [2]
+
+
+def test_cold_start_report_sorts_no_held_out_rows(spark):
+    """With few users new to the held-out splits, the join with them is a broadcast, however many others there are."""
+    rows = spark.range(400_000).selectExpr("id % 200000 AS user_id", "id % 7 AS item_id",
+                                           "IF(id < 200000, 'train', IF(id % 2 = 0, 'test', 'validation')) AS split")
+    new = spark.createDataFrame([(-1, 3, "test"), (-1, 9, "test"), (None, 9, "validation"), (5, None, "test")], rows.schema)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        report = R.cold_start_report(rows.unionByName(new))
+        got = {r["split"]: tuple(r)[1:] for r in report.collect()}
+        plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {"validation": (100_001, 1, 1, 1), "test": (100_003, 2, 2, 3)}
+    assert "SortMergeJoin" not in plan
