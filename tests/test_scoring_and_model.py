@@ -209,6 +209,12 @@ def test_the_chosen_model_keeps_no_shuffle_of_its_fit(spark):
         assert "Shuffled" not in kept.rdd.toDebugString().decode()
 
 
+def test_a_fit_keeps_the_shuffles_of_one_iteration_only(spark):
+    train = _low_rank_ratings(spark)
+    plans = [fit_als(train, rank=2, iterations=n, blocks=2).userFactors.rdd.toDebugString().decode() for n in (1, 3)]
+    assert plans[0].count("Shuffled") == plans[1].count("Shuffled") > 0
+
+
 def test_more_ratings_than_blocks_hold_make_more_blocks(spark, monkeypatch):
     train = _low_rank_ratings(spark)
     monkeypatch.setattr(M, "BLOCK_RATINGS", 100)
