@@ -233,3 +233,17 @@ def test_exclusions_are_looked_up_a_chunk_of_users_at_a_time():
     tracemalloc.stop()
     assert best["item_id"].tolist() == [1999] * 200
     assert peak < 4 << 20  # 360,000 exclusions as rows and columns take more
+
+
+def test_only_items_that_may_be_among_the_best_are_scored():
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(500, 4)), rng.normal(size=(20000, 4)) * rng.random((20000, 1)) ** 4
+    rows = pd.DataFrame({"user_id": range(500), "features": list(users), "excluded": None})
+    candidates = pd.DataFrame({"item_id": range(20000), "features": list(items)})
+    tracemalloc.start()
+    best = _top_k_block(3, 500, False)(rows, candidates)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = np.argsort(-(users @ items.T), axis=1)[:, :3]
+    assert best.sort_values(["user_id", "rank"])["item_id"].tolist() == expected.ravel().tolist()
+    assert peak < 32 << 20  # all scores of these users take 80 MB
