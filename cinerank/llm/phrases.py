@@ -42,6 +42,7 @@ _LOWER[65:91] += 32
 _OTHER = mix(np.arange(1, 257, dtype=np.uint64))  # values of bytes in the second fingerprint
 _BYTES, _WORDS = 1 << 20, 1 << 20  # worked on at once
 _SLICE = 1 << 22
+_HELD = 1 << 19  # rows that a task merges before they leave it
 
 
 @dataclass
@@ -149,7 +150,18 @@ def _pointers(texts: DataFrame, frequent: DataFrame, least: int, bits: int) -> D
     """Frequent fingerprints with count, a document that holds them, and the second fingerprint's range."""
     maybe = _bitmap(frequent, 256)
 
+    def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """One row for each size and fingerprint."""
+        size, key, n, low, high, doc = map(np.concatenate, zip(*parts))
+        order = np.lexsort((key, size))
+        size, key = size[order], key[order]
+        new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (size[1:] != size[:-1])))
+        return (size[new], key[new], np.add.reduceat(n[order], new), np.minimum.reduceat(low[order], new),
+                np.maximum.reduceat(high[order], new), np.minimum.reduceat(doc[order], new))
+
     def point(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["size", "fingerprint", "n", "low", "high", "doc"]
+        parts, held = [], 0  # a task's texts share most frequent runs, so they are merged before they leave it
         for words, part, languages in _batches(batches):
             docs = part["_doc"].to_numpy()
             for size in range(1, LONGEST + 1):
@@ -160,10 +172,18 @@ def _pointers(texts: DataFrame, frequent: DataFrame, least: int, bits: int) -> D
                     keep = keep[np.argsort(key[keep])]
                     key, check, doc = key[keep], check[keep].view(np.int64), docs[words.text[at[keep]]]
                     new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-                    yield pd.DataFrame({
-                        "size": size, "fingerprint": key[new].view(np.int64), "n": np.diff(new, append=len(key)),
-                        "low": np.minimum.reduceat(check, new), "high": np.maximum.reduceat(check, new),
-                        "doc": np.minimum.reduceat(doc, new)})
+                    parts.append((np.full(len(new), size, np.int32), key[new].view(np.int64),
+                                  np.diff(new, append=len(key)), np.minimum.reduceat(check, new),
+                                  np.maximum.reduceat(check, new), np.minimum.reduceat(doc, new)))
+                    held += len(new)
+            if held > _HELD:
+                parts = [merged(parts)]
+                held = len(parts[0][0])
+                if held > _HELD // 2:
+                    yield pd.DataFrame(dict(zip(names, parts[0])))
+                    parts, held = [], 0
+        if parts:
+            yield pd.DataFrame(dict(zip(names, merged(parts))))
 
     return reliable_checkpoint(
         texts.select("_text", "_lang", "_doc")

@@ -79,3 +79,20 @@ def test_scores_are_exact_where_products_pass_64_bits(spark):
 def test_no_rows_and_no_frequent_phrase(spark):
     docs = spark.createDataFrame([("a b", "en")], "text string, lang string")
     assert phrases.collocations(docs).count() == 0 and phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_a_task_sends_each_frequent_run_once(spark, monkeypatch):
+    docs = spark.createDataFrame([("red green blue", "en")] * 8, "text string, lang string")
+    texts = phrases._hashed(docs, "text", "lang")
+    frequent = phrases._frequent_runs(texts, 2, 8, 64, None)
+    sent, spread = [], type(texts).mapInPandas
+
+    def spy(frame, func, schema):
+        batch = frame.toPandas()
+        sent.extend(len(part) for part in func(iter([batch[:4], batch[4:]])))
+        return spread(frame, func, schema)
+
+    monkeypatch.setattr(type(texts), "mapInPandas", spy)
+    found = phrases._pointers(texts, frequent, 8, 64).collect()
+    assert sent == [2]
+    assert sorted((r["size"], r["n"]) for r in found) == [(2, 8), (2, 8)]
