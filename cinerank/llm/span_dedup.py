@@ -33,6 +33,7 @@ LONG_SENTENCE = 16
 RUN_WORDS = 43
 RUN_WINDOW = 8
 _CUT = np.uint64(7)  # one word in eight ends a piece of a long sentence
+_COUNTED = np.int64((1 << 40) - 1)  # bits of a span's hash that the first scan counts
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
 _CLOSING = np.zeros(256, bool)
@@ -103,8 +104,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     them; null and empty texts stay as they are.  Ids are unique integers.  ``ValueError`` if ``docs`` has
     a column called ``repeats_col``.
 
-    The first scan counts span hashes; the second emits only spans whose hash may repeat, as a
-    fixed-size bitmap tells, and an exact aggregate finds each one's first place.  A passage in a
+    The first scan counts span hashes, shortened as they take most of its shuffle; the second emits
+    only spans whose hash may repeat, as a fixed-size bitmap tells, and an exact aggregate finds each one's first place.  A passage in a
     third of all documents is one row per task in both aggregates, and its join is split by
     adaptive execution.
     """
@@ -117,7 +118,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in batches:
             rows = batch["_text"].tolist()
             for low, high in slices(rows):
-                found, n = np.unique(spans(split_words(rows[low:high]), min_sentences, min_words)[3],
+                found, n = np.unique(spans(split_words(rows[low:high]), min_sentences, min_words)[3] & _COUNTED,
                                      return_counts=True)
                 yield pd.DataFrame({"span": found, "n": n})
 
@@ -126,6 +127,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     bitmap = texts.sparkSession.sparkContext.broadcast(bitmap_bytes(key_bitmap(repeated, "span")))
 
     def places(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Spans that may repeat; a place is the first word in its upper half and the word after the last in its lower."""
         for batch in batches:
             rows, ids = batch["_text"].tolist(), batch["_id"].to_numpy()
             for low, high in slices(rows):
@@ -133,23 +135,24 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 text, start, end, span = spans(words, min_sentences, min_words)
                 maybe = members(span, bitmap.value, BITS)
                 text = text[maybe]
-                yield pd.DataFrame({"_id": ids[low:high][text], "start": start[maybe] - words.first[text],
-                                    "end": end[maybe] - words.first[text], "span": span[maybe]})
+                start, end = start[maybe] - words.first[text], end[maybe] - words.first[text]
+                yield pd.DataFrame({"_id": ids[low:high][text], "place": start << 32 | end, "span": span[maybe]})
 
-    found = reliable_checkpoint(texts.mapInPandas(places, "_id long, start long, end long, span long"))
+    found = reliable_checkpoint(texts.mapInPandas(places, "_id long, place long, span long"))
     firsts = reliable_checkpoint(
-        found.groupBy("span").agg(F.min(F.struct("_id", "start")).alias("at"), F.count("*").alias("n"))
-        .where("n > 1").select("span", F.col("at._id").alias("at_id"), F.col("at.start").alias("at_start")))
+        found.groupBy("span").agg(F.min(F.struct("_id", "place")).alias("at"), F.count("*").alias("n"))
+        .where("n > 1").select("span", F.col("at._id").alias("at_id"), F.col("at.place").alias("at_place")))
     covered = reliable_checkpoint(
-        found.join(firsts, "span").where("_id != at_id OR start != at_start")
+        found.join(firsts, "span").where("_id != at_id OR place != at_place")
         .groupBy(F.col("_id").alias("_covered"))
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cover")))
+        .agg(F.array_sort(F.collect_set("place")).alias("_cover")))
     maybe, rest = split_by_ids(docs, id_col, covered)
     joined = (maybe.join(covered, F.col(id_col) == F.col("_covered"), "left").drop("_covered")
               .unionByName(rest, allowMissingColumns=True))
 
     @F.pandas_udf("text string, n_sentences long, n_removed long, removed array<struct<start: int, end: int>>")
     def cut_texts(texts: pd.Series, covers: pd.Series) -> pd.DataFrame:
+        covers = [None if c is None else [{"start": p >> 32, "end": p & 0xFFFFFFFF} for p in c.tolist()] for c in covers]
         rows = [cut_text(text, cover) for text, cover in zip(texts, covers)]
         rows = [row if row[3] else (None, *row[1:]) for row in rows]  # texts that stay whole need not come back
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed", "removed"])

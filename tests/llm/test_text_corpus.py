@@ -362,3 +362,17 @@ def test_pipeline_keeps_columns_and_leaves_no_copies(spark):
         assert after.columns == docs.columns and 0 < after.count() <= docs.count(), name
         docs = after
     assert jaccard_join.near_duplicates(docs.where("length(text) > 500")).where("doc_id != component_id").count() == 0
+
+
+def test_repeated_spans_send_short_hashes_and_one_place_column(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in range(60))) for i in range(2)], "doc_id long, text string")
+    sent, spread = [], type(docs).mapInPandas
+
+    def spy(frame, func, schema):
+        sent.extend(func(iter([frame.toPandas()])))
+        return spread(frame, func, schema)
+
+    monkeypatch.setattr(type(docs), "mapInPandas", spy)
+    assert span_dedup.remove_repeated_spans(docs).where("text = ''").count() == 1
+    assert sent[0]["span"].between(0, 2**40 - 1).all()
+    assert list(sent[-1].columns) == ["_id", "place", "span"]
